@@ -19,10 +19,13 @@ from tidewater import __version__, schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
 from tidewater.operators.merge import apply_tombstones, merge_newer_wins, scope_or_known
 from tidewater.operators.scd2 import as_of
+from tidewater.plans import checks, ops
 from tidewater.plans import release_loads as rl
+from tidewater.plans import report
 from tidewater.plans import research
 from tidewater.plans import sustainability as sus
 from tidewater.plans import works_loads as wl
+from tidewater.plans.products import Models
 from tidewater.session import shared_root
 from tidewater.sources.store import TableStore, now_stamp, stamp_literal
 from tidewater.sources.tables import (input_fingerprint, read_country_codes,
@@ -249,3 +252,158 @@ def air_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_vs_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sus.research_vs_emissions(chemical_sector_by_country_year(spark, data_dir),
                                      works_by_country_year(spark, data_dir))
+
+
+# ------------------------------------------------------------- product build
+
+PRODUCT_INPUTS = RESEARCH_INPUTS + RELEASE_INPUTS + ["country_codes", "reporting_exits"]
+
+
+def models(spark: SparkSession, data_dir: str) -> Models:
+    """Every model of the product build over the two loaded tables."""
+    return Models(works=works(spark, data_dir), history=air_release_history(spark, data_dir),
+                  landed_releases=land_air_release(spark, data_dir),
+                  country_codes=read_country_codes(spark, data_dir),
+                  reporting_exits=read_reporting_exits(spark, data_dir), as_of=AS_OF)
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_unique_keys(models(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_not_null(models(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_accepted_values(models(spark, data_dir))
+
+
+def check_within_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_within_range(models(spark, data_dir))
+
+
+def check_product_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_product_contracts(spark, models(spark, data_dir))
+
+
+def check_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_topic_reconcile(models(spark, data_dir))
+
+
+def check_history_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_history_invariants(models(spark, data_dir))
+
+
+def check_current_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_current_count(models(spark, data_dir))
+
+
+def warn_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.warn_future_years(models(spark, data_dir))
+
+
+def warn_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.warn_reporting_gaps(models(spark, data_dir))
+
+
+def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_summary(spark, models(spark, data_dir))
+
+
+# ------------------------------------------------------------------ report
+
+# The last complete year before the as-of date, and the year ten years before it.
+LAST_YEAR = AS_OF.year - 1
+BASE_YEAR = LAST_YEAR - report.SHIFT_YEARS
+
+
+def works_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.works_overview(works(spark, data_dir), LAST_YEAR, BASE_YEAR)
+
+
+def release_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.release_overview(air_release_history(spark, data_dir))
+
+
+def open_access_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.open_access_trend(works_by_country_year(spark, data_dir),
+                                    read_country_codes(spark, data_dir), LAST_YEAR)
+
+
+def emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.emissions_by_year(chemical_sector_by_country_year(spark, data_dir))
+
+
+def like_for_like_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.like_for_like_co2(chemical_sector_by_country_year(spark, data_dir))
+
+
+def topic_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.topic_shift(topic_trends(spark, data_dir), BASE_YEAR, LAST_YEAR)
+
+
+def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.headline_findings(works_overview(spark, data_dir),
+                                    open_access_trend(spark, data_dir),
+                                    topic_shift(spark, data_dir),
+                                    like_for_like_co2(spark, data_dir), LAST_YEAR)
+
+
+def year_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.year_spans(reporting_coverage(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.coverage_gaps(year_spans(spark, data_dir), read_country_codes(spark, data_dir))
+
+
+def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.top_countries(works_by_country_year(spark, data_dir),
+                                read_country_codes(spark, data_dir), LAST_YEAR)
+
+
+def latest_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.latest_year_slice(research_vs_emissions(spark, data_dir))
+
+
+def coverage_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.coverage_named(reporting_coverage(spark, data_dir),
+                                 read_country_codes(spark, data_dir))
+
+
+# --------------------------------------------------------------- operations
+
+# The moment the run log and the product build are evaluated at.
+NOW = dt.datetime(2026, 10, 6, 12, 0, 0)
+
+
+def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.run_health(read_table(spark, data_dir, "run_limits"),
+                          read_table(spark, data_dir, "pipeline_runs"), NOW)
+
+
+def freshness_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.freshness_sla(read_table(spark, data_dir, "lineage_nodes"),
+                             read_table(spark, data_dir, "table_writes"), NOW)
+
+
+def nearest_upstream_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.nearest_upstream_products(read_table(spark, data_dir, "lineage_nodes"),
+                                         read_table(spark, data_dir, "lineage_edges"))
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.product_catalog(read_table(spark, data_dir, "lineage_nodes"),
+                               read_table(spark, data_dir, "lineage_edges"))
+
+
+def find_latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.find_latest_release(read_table(spark, data_dir, "release_folders"))
+
+
+def plan_pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = spark.read.schema(schemas.SNAPSHOT).parquet(f"{data_dir}/work_snapshot.parquet")
+    return ops.plan_pending_releases(snapshot.select("partition_date"),
+                                     read_table(spark, data_dir, "release_folders"),
+                                     read_table(spark, data_dir, "table_writes"))
