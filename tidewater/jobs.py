@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import __version__, schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
-from tidewater.operators.merge import apply_tombstones, merge_newer_wins, scope_or_known
-from tidewater.operators.scd2 import as_of
+from tidewater.operators import merge as merge_ops
+from tidewater.operators.scd2 import as_of, current_rows
 from tidewater.plans import checks, ops
+from tidewater.plans import refresh
 from tidewater.plans import release_loads as rl
 from tidewater.plans import report
 from tidewater.plans import research
@@ -27,6 +29,8 @@ from tidewater.plans import sustainability as sus
 from tidewater.plans import works_loads as wl
 from tidewater.plans.products import Models
 from tidewater.session import shared_root
+from tidewater.sources import export
+from tidewater.streaming import feed_stream
 from tidewater.sources.store import TableStore, now_stamp, stamp_literal
 from tidewater.sources.tables import (input_fingerprint, read_country_codes,
                                       read_reporting_exits, read_table, read_tombstones,
@@ -45,9 +49,31 @@ FEED_DAY = "2026-10-06"
 RESEARCH_INPUTS = ["work_snapshot", "api_records", "deleted_works"]
 
 
+_CODE_VERSION: list[str] = []
+
+
+def code_version() -> str:
+    """A digest of this package's source, so tables written by other code are never reused."""
+    if not _CODE_VERSION:
+        digest = hashlib.sha1(__version__.encode())
+        root = os.path.dirname(os.path.abspath(__file__))
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(f for f in files if f.endswith(".py")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+        _CODE_VERSION.append(digest.hexdigest()[:12])
+    return _CODE_VERSION[0]
+
+
 def store_for(spark: SparkSession, data_dir: str, name: str, inputs: list[str]) -> TableStore:
-    """The store of one load chain over one set of inputs."""
-    key = hashlib.sha1(f"{__version__}|{name}|{input_fingerprint(data_dir, inputs)}"
+    """The store of one load chain over one set of inputs.
+
+    Stores live under the shared checkpoint folder, keyed by the inputs, the
+    code version and an optional namespace (``spark.tidewater.namespace``),
+    which lets a run start from empty tables on purpose.
+    """
+    namespace = spark.conf.get("spark.tidewater.namespace", "") or ""
+    key = hashlib.sha1(f"{code_version()}|{namespace}|{name}|{input_fingerprint(data_dir, inputs)}"
                        .encode()).hexdigest()[:16]
     return TableStore(spark, f"{shared_root(spark)}/tidewater/{name}-{key}")
 
@@ -123,22 +149,22 @@ def _second_range(spark: SparkSession, data_dir: str) -> DataFrame:
         scan_snapshot_range(spark, data_dir, FIRST_LOAD_UNTIL, SNAPSHOT_RELEASE))
 
 
-def scope_or_known_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_or_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of the second range that are in scope or already stored, before dedup."""
     stored, rows = _first_load(spark, data_dir)
-    return scope_or_known(_second_range(spark, data_dir), stored.select("id"), stored_rows=rows)
+    return merge_ops.scope_or_known(_second_range(spark, data_dir), stored.select("id"), stored_rows=rows)
 
 
-def merge_newer_wins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert of the second range's newest change per id into the first load; no tombstones."""
     stored, _ = _first_load(spark, data_dir)
     changes = latest_per_key(_second_range(spark, data_dir), "id", "updated_date", work_tiebreak())
-    return merge_newer_wins(stored, changes, stamp_literal(now_stamp()))
+    return merge_ops.merge_newer_wins(stored, changes, stamp_literal(now_stamp()))
 
 
 def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works table without ids deleted after the deletions watermark."""
-    return apply_tombstones(works(spark, data_dir), read_tombstones(spark, data_dir),
+    return merge_ops.apply_tombstones(works(spark, data_dir), read_tombstones(spark, data_dir),
                             DELETIONS_AFTER)
 
 
@@ -407,3 +433,187 @@ def plan_pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.plan_pending_releases(snapshot.select("partition_date"),
                                      read_table(spark, data_dir, "release_folders"),
                                      read_table(spark, data_dir, "table_writes"))
+
+
+# ------------------------------------------------------ exports and upkeep
+
+# The seed of the reproducible works sample, and its size.
+SAMPLE_SEED = "tidewater-sample"
+SAMPLE_ROWS = 3000
+
+
+def export_works_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible sample of works, stamped with the export time, in one file sorted by id."""
+    store = store_for(spark, data_dir, "works-sample", RESEARCH_INPUTS)
+    if store.latest("sample") is None:
+        stamp = now_stamp()
+        sample = export.seeded_sample(works(spark, data_dir), "id", SAMPLE_SEED, SAMPLE_ROWS)
+        sample = sample.withColumn("loaded_at", stamp_literal(stamp))
+        path = export.write_single_sorted(sample, f"{store.root}/sample-{stamp:%Y%m%dT%H%M%S%f}", ["id"])
+        store.append_log("sample", "export", SAMPLE_SEED, path, -1, stamp)
+    return spark.read.schema(schemas.WORKS).parquet(store.latest("sample").path)
+
+
+def export_sector_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current chemical-sector release rows in one file sorted by key."""
+    store = store_for(spark, data_dir, "sector-slice", RELEASE_INPUTS)
+    if store.latest("slice") is None:
+        stamp = now_stamp()
+        rows = (current_rows(air_release_history(spark, data_dir))
+                .where(F.col("sector_code") == F.lit(sus.CHEMICAL_SECTOR))
+                .select(*schemas.RELEASE_COLUMNS))
+        path = export.write_single_sorted(rows, f"{store.root}/slice-{stamp:%Y%m%dT%H%M%S%f}",
+                                          schemas.RELEASE_KEY)
+        store.append_log("slice", "export", None, path, -1, stamp)
+    return spark.read.schema(schemas.RELEASE).parquet(store.latest("slice").path)
+
+
+def compact_works_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works table rewritten as few large files, rows unchanged, in a new location."""
+    full = _full_store(spark, data_dir)
+    works(spark, data_dir)
+    source = full.latest(wl.WORKS)
+    store = store_for(spark, data_dir, "works-compact", RESEARCH_INPUTS)
+    done = store.latest(wl.WORKS)
+    if done is None or done.watermark != source.path:
+        stamp = now_stamp()
+        target = export.compact(spark, source.path, f"{store.root}/works/compact-{stamp:%Y%m%dT%H%M%S%f}",
+                                schemas.WORKS)
+        store.append_log(wl.WORKS, "compact", source.path, target, source.rows, stamp)
+    return store.read(wl.WORKS, schemas.WORKS)
+
+
+def stream_feed_into_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot-loaded works table with every landed feed day streamed into it."""
+    _, entry = _snapshot_entry(spark, data_dir)
+    store = store_for(spark, data_dir, "works-stream", RESEARCH_INPUTS)
+    if not store.entries(wl.WORKS):
+        store.adopt(wl.WORKS, entry)
+    landing = f"{store.root}/landing"
+    if not store.entries("landing"):
+        api = read_table(spark, data_dir, "api_records")
+        feed_stream.land_days_in_order(spark, api, landing, wl.feed_days(api))
+        store.append_log("landing", "land", None, landing, 0, now_stamp())
+    feed_stream.stream_feed(spark, store, landing, f"{store.root}/_stream_checkpoint")
+    return store.read(wl.WORKS, schemas.WORKS)
+
+
+# ------------------------------------------------------- builds and runs
+
+
+def _build(spark: SparkSession, data_dir: str, m: Models, name: str) -> DataFrame:
+    store = store_for(spark, data_dir, name, PRODUCT_INPUTS)
+    return refresh.build_products(spark, m, store)
+
+
+def build_data_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six products from the two loaded tables; publish only when the checks pass."""
+    return _build(spark, data_dir, models(spark, data_dir), "products")
+
+
+def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report figure in one run: one row per figure with its rows as JSON."""
+    figures = {
+        "works_overview": works_overview(spark, data_dir),
+        "release_overview": release_overview(spark, data_dir),
+        "open_access_trend": open_access_trend(spark, data_dir),
+        "topic_shift": topic_shift(spark, data_dir),
+        "top_countries": top_countries(spark, data_dir),
+        "coverage": coverage_named(spark, data_dir),
+        "coverage_gaps": coverage_gaps(spark, data_dir),
+        "emissions_by_year": emissions_by_year(spark, data_dir),
+        "like_for_like_co2": like_for_like_co2(spark, data_dir),
+        "latest_year_slice": latest_year_slice(spark, data_dir),
+        "headline_findings": headline_findings(spark, data_dir),
+    }
+    parts = []
+    for name, df in figures.items():
+        row = F.struct(*[F.col(c) for c in df.columns])
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"),
+                            F.to_json(F.collect_list(row)).alias("content"))
+                     .select(F.lit(name).alias("figure"), "rows", "content"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def daily_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily run: land the newest fetch date, merge it into works, rebuild and check the products."""
+    full = _full_store(spark, data_dir)
+    works(spark, data_dir)
+    feed_entries = [e for e in full.entries(wl.WORKS) if e.step == "feed"]
+    day = feed_entries[-1].watermark if feed_entries else FEED_DAY
+    before = [e for e in full.entries(wl.WORKS) if e.seq < feed_entries[-1].seq][-1] \
+        if feed_entries else full.latest(wl.WORKS)
+    store = store_for(spark, data_dir, "daily-run", PRODUCT_INPUTS)
+    if not store.entries(wl.WORKS):
+        store.adopt(wl.WORKS, before)
+    steps = []
+    landing = f"{store.root}/landing"
+    wl.land_feed(spark, read_table(spark, data_dir, "api_records"), landing, day)
+    steps.append(("land feed", "landed", day))
+    path = wl.load_feed_day(spark, store, wl.read_landing(spark, landing), day)
+    steps.append(("merge feed day", "merged" if path else "nothing new", day))
+    m = models(spark, data_dir)
+    m.works = store.read(wl.WORKS, schemas.WORKS)
+    steps.append(refresh.build_outcome(_build(spark, data_dir, m, "daily-products")))
+    return refresh.run_report(spark, steps)
+
+
+def weekly_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly run: when a newer snapshot release is due, load it and its deletions, then rebuild.
+
+    The run starts from the works table of the earlier snapshot boundary.
+    """
+    _incremental_store(spark, data_dir, second=False)
+    first = store_for(spark, data_dir, "works-incremental", ["work_snapshot", "deleted_works"])
+    store = store_for(spark, data_dir, "weekly-snapshot-run", PRODUCT_INPUTS)
+    if not store.entries(wl.WORKS):
+        store.adopt(wl.WORKS, [e for e in first.entries(wl.WORKS) if e.step == "snapshot"][0])
+    release = (spark.read.schema(schemas.SNAPSHOT).parquet(f"{data_dir}/work_snapshot.parquet")
+               .agg(F.max("partition_date")).collect()[0][0])
+    mark = wl.snapshot_watermark(store)
+    steps = [("check release", "due" if release and (mark is None or release > mark) else "not due",
+              f"release {release}, watermark {mark}")]
+    if release and (mark is None or release > mark):
+        wl.load_snapshot(spark, data_dir, store, release)
+        steps.append(("load snapshot", "loaded", f"({mark}, {release}]"))
+    m = models(spark, data_dir)
+    m.works = store.read(wl.WORKS, schemas.WORKS)
+    steps.append(refresh.build_outcome(_build(spark, data_dir, m, "weekly-snapshot-products")))
+    return refresh.run_report(spark, steps)
+
+
+def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly run: find the newest release, land and validate it, apply it when due, then rebuild."""
+    history = air_release_history(spark, data_dir)
+    store = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS)
+    latest = find_latest_release(spark, data_dir).where(
+        F.col("dataset") == F.lit(ops.RELEASE_DATASET)).collect()
+    stored = rl.history_version(store)
+    steps = []
+    if not latest:
+        steps.append(("find release", "none", ops.RELEASE_DATASET))
+    else:
+        version = int(latest[0].version)
+        due = stored is None or version > stored
+        steps.append(("find release", "due" if due else "not due",
+                      f"{latest[0].name}; stored version {stored}"))
+        if due:
+            raw = _raw_releases(spark, data_dir).where(F.col(sus.VERSION) == F.lit(version))
+            sus.require_columns(raw)
+            reasons = sorted({r.reason for r in sus.rejected_versions(raw).collect()})
+            if not reasons and raw.isEmpty():
+                reasons = ["no rows for the version"]
+            if reasons:
+                steps.append(("validate release", "rejected", f"version {version}: " + ", ".join(reasons)))
+            else:
+                landed = sus.land_air_release(raw)
+                rl.load_release(store, landed.drop(sus.VERSION), version)
+                steps.append(("apply release", "applied", f"version {version}"))
+                history = store.read(rl.HISTORY, schemas.HISTORY)
+    m = models(spark, data_dir)
+    m.history = history
+    steps.append(refresh.build_outcome(_build(spark, data_dir, m, "weekly-release-products")))
+    return refresh.run_report(spark, steps)
