@@ -287,8 +287,10 @@ PRODUCT_INPUTS = RESEARCH_INPUTS + RELEASE_INPUTS + ["country_codes", "reporting
 
 def models(spark: SparkSession, data_dir: str) -> Models:
     """Every model of the product build over the two loaded tables."""
-    return Models(works=works(spark, data_dir), history=air_release_history(spark, data_dir),
-                  landed_releases=land_air_release(spark, data_dir),
+    history = air_release_history(spark, data_dir)
+    landing = f"{store_for(spark, data_dir, 'air-releases', RELEASE_INPUTS).root}/landing"
+    return Models(works=works(spark, data_dir), history=history,
+                  landed_releases=rl.read_all_landing(spark, landing),
                   country_codes=read_country_codes(spark, data_dir),
                   reporting_exits=read_reporting_exits(spark, data_dir), as_of=AS_OF)
 
@@ -334,7 +336,11 @@ def warn_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_summary(spark, models(spark, data_dir))
+    """Every check's violation count; models read by several checks are computed once."""
+    m = models(spark, data_dir)
+    m.materialize(["stage_works", "countable_works", "stage_air_releases",
+                   "works_by_country_year", "topic_trends", "reporting_coverage"])
+    return checks.check_summary(spark, m)
 
 
 # ------------------------------------------------------------------ report
@@ -512,19 +518,30 @@ def build_data_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report figure in one run: one row per figure with its rows as JSON."""
+    """Every report figure in one run: one row per figure with its rows as JSON.
+
+    The products the figures share are computed once and checkpointed.
+    """
+    m = models(spark, data_dir)
+    m.materialize(["works_by_country_year", "topic_trends", "chemical_sector_by_country_year",
+                   "reporting_coverage", "research_vs_emissions"])
+    codes = m.country_codes
+    overview = report.works_overview(m.works, LAST_YEAR, BASE_YEAR)
+    oa = report.open_access_trend(m["works_by_country_year"], codes, LAST_YEAR)
+    shift = report.topic_shift(m["topic_trends"], BASE_YEAR, LAST_YEAR)
+    lfl = report.like_for_like_co2(m["chemical_sector_by_country_year"])
     figures = {
-        "works_overview": works_overview(spark, data_dir),
-        "release_overview": release_overview(spark, data_dir),
-        "open_access_trend": open_access_trend(spark, data_dir),
-        "topic_shift": topic_shift(spark, data_dir),
-        "top_countries": top_countries(spark, data_dir),
-        "coverage": coverage_named(spark, data_dir),
-        "coverage_gaps": coverage_gaps(spark, data_dir),
-        "emissions_by_year": emissions_by_year(spark, data_dir),
-        "like_for_like_co2": like_for_like_co2(spark, data_dir),
-        "latest_year_slice": latest_year_slice(spark, data_dir),
-        "headline_findings": headline_findings(spark, data_dir),
+        "works_overview": overview,
+        "release_overview": report.release_overview(m.history),
+        "open_access_trend": oa,
+        "topic_shift": shift,
+        "top_countries": report.top_countries(m["works_by_country_year"], codes, LAST_YEAR),
+        "coverage": report.coverage_named(m["reporting_coverage"], codes),
+        "coverage_gaps": report.coverage_gaps(report.year_spans(m["reporting_coverage"]), codes),
+        "emissions_by_year": report.emissions_by_year(m["chemical_sector_by_country_year"]),
+        "like_for_like_co2": lfl,
+        "latest_year_slice": report.latest_year_slice(m["research_vs_emissions"]),
+        "headline_findings": report.headline_findings(overview, oa, shift, lfl, LAST_YEAR),
     }
     parts = []
     for name, df in figures.items():

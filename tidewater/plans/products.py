@@ -125,6 +125,15 @@ class Models:
         return sus.research_vs_emissions(self["chemical_sector_by_country_year"],
                                          self["works_by_country_year"])
 
+    def materialize(self, names: list[str]) -> None:
+        """Checkpoint models that several consumers read, so each is computed once.
+
+        The checkpoint goes to the shared checkpoint folder and cuts lineage;
+        products are small aggregates, so this costs little at any scale.
+        """
+        for name in names:
+            self.cache[name] = self[name].checkpoint()
+
     def model(self, name: str) -> DataFrame:
         if name == "works":
             return self.works

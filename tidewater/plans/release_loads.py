@@ -34,6 +34,14 @@ def write_landing(landed: DataFrame, landing_dir: str) -> dict[int, int]:
     return {int(r[VERSION]): int(r["count"]) for r in counts}
 
 
+def read_all_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed version, with its release_version from the folder name."""
+    schema = schemas.struct((VERSION, schemas.I), *schemas.RELEASE_FIELDS)
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("multiLine", True).option("mode", "FAILFAST").option("basePath", landing_dir)
+            .csv(landing_dir).select(VERSION, *schemas.RELEASE_COLUMNS))
+
+
 def read_landing(spark: SparkSession, landing_dir: str, version: int) -> DataFrame:
     """One version's landing CSV, typed by the declared schema; a malformed row fails the read."""
     return (spark.read.schema(schemas.RELEASE).option("header", True).option("escape", '"')
@@ -78,10 +86,15 @@ def load_release(store: TableStore, release: DataFrame, version: int,
 def load_history(spark: SparkSession, store: TableStore, landed: DataFrame,
                  landing_dir: str) -> DataFrame:
     """Apply every accepted version above the stored one, in ascending order."""
-    if not store.entries("landing"):
-        write_landing(landed, landing_dir)
-        store.append_log("landing", "land", None, landing_dir, 0, now_stamp())
-    versions = sorted(int(r[VERSION]) for r in landed.select(VERSION).distinct().collect())
+    marker = store.latest("landing")
+    if marker is None:
+        counts = write_landing(landed, landing_dir)
+        versions = sorted(counts)
+        # The landing entry lists the accepted versions, so later runs need not recompute them.
+        store.append_log("landing", "land", ",".join(map(str, versions)), landing_dir,
+                         sum(counts.values()), now_stamp())
+        marker = store.latest("landing")
+    versions = [int(v) for v in (marker.watermark or "").split(",") if v]
     for version in versions:
         stored = history_version(store)
         if stored is None or version > stored:

@@ -106,7 +106,7 @@ def feed_next_state(stored: DataFrame, day_changes: DataFrame,
 
 
 def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fetch_date: str,
-                  loaded_at: dt.datetime | None = None) -> str | None:
+                  loaded_at: dt.datetime | None = None, known_nonempty: bool = False) -> str | None:
     """Merge one fetch date of landed feed rows into the store's works table.
 
     A day with no rows is skipped, and so is a rerun of the day that was
@@ -116,7 +116,7 @@ def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fet
     if last is not None and last.step == "feed" and last.watermark == fetch_date:
         return None
     day = type_feed(landed.where(F.col("fetch_date") == F.lit(fetch_date)))
-    if day.isEmpty():
+    if not known_nonempty and day.isEmpty():
         return None
     loaded_at = loaded_at or now_stamp()
     state = feed_next_state(store.read(WORKS, schemas.WORKS), day, loaded_at)
@@ -139,13 +139,18 @@ def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
     steps = [e for e in store.entries(WORKS)]
     if not any(e.step == "snapshot" for e in steps):
         load_snapshot(spark, data_dir, store, until, after=INITIAL_WATERMARK)
-    landed_marker = [e for e in store.entries("landing")]
-    if not landed_marker:
+    marker = store.latest("landing")
+    if marker is None:
         land_feed(spark, read_table(spark, data_dir, "api_records"), landing_dir)
-        store.append_log("landing", "land", None, landing_dir, 0, now_stamp())
-    landed = read_landing(spark, landing_dir)
+        days = feed_days(read_landing(spark, landing_dir))
+        # The landing entry lists the days landed, so later runs need not list them.
+        store.append_log("landing", "land", ",".join(days), landing_dir, len(days), now_stamp())
+        marker = store.latest("landing")
+    days = [d for d in (marker.watermark or "").split(",") if d]
     done = {e.watermark for e in store.entries(WORKS) if e.step == "feed"}
-    for day in feed_days(landed):
-        if day not in done:
-            load_feed_day(spark, store, landed, day)
+    pending = [d for d in days if d not in done]
+    if pending:
+        landed = read_landing(spark, landing_dir)
+        for day in pending:
+            load_feed_day(spark, store, landed, day, known_nonempty=True)
     return store.read(WORKS, schemas.WORKS)

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -121,4 +122,5 @@ class TableStore:
         row = (table, step, watermark, path, rows, loaded_at, seq)
         (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
-        self._log_cache = None
+        # One writer per store: the committed row extends the cached log.
+        self._log_cache = self.entries() + [Row(**dict(zip(LOG_SCHEMA.names, row)))]
