@@ -634,3 +634,8 @@ def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     m.history = history
     steps.append(refresh.build_outcome(_build(spark, data_dir, m, "weekly-release-products")))
     return refresh.run_report(spark, steps)
+
+
+def release_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected release version with every reason found, for the landing report."""
+    return sus.rejected_versions(_raw_releases(spark, data_dir))

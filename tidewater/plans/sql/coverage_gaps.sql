@@ -1,0 +1,16 @@
+-- needs: release_landing, air_release_history
+SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS rank, name, missing, "left" FROM (
+  SELECT coalesce(c.country_name, s.country_code) AS name,
+    coalesce(max(CASE WHEN status = 'missing' THEN spans END), '') AS missing,
+    coalesce(max(CASE WHEN status = 'left' THEN spans END), '') AS "left"
+  FROM (SELECT country_code, status,
+          string_agg(CASE WHEN a = b THEN CAST(a AS VARCHAR) ELSE CAST(a AS VARCHAR) || '–' || CAST(b AS VARCHAR) END,
+                     ', ' ORDER BY a) AS spans
+        FROM (SELECT country_code, status, min(reporting_year) AS a, max(reporting_year) AS b
+              FROM (SELECT country_code, status, reporting_year,
+                      reporting_year - row_number() OVER (PARTITION BY country_code, status ORDER BY reporting_year) AS isl
+                    FROM coverage WHERE status IN ('missing', 'left'))
+              GROUP BY country_code, status, isl)
+        GROUP BY country_code, status) s
+  LEFT JOIN country_codes c ON c.country_code = s.country_code
+  GROUP BY 1)

@@ -1,0 +1,5 @@
+-- needs: release_landing, air_release_history
+SELECT v.country_code AS code, coalesce(c.country_name, v.country_code) AS name, v.reporting_year AS year,
+  v.facilities, v.status
+FROM coverage v LEFT JOIN country_codes c ON c.country_code = v.country_code
+ORDER BY name, year

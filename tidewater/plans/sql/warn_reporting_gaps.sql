@@ -1,0 +1,2 @@
+-- needs: release_landing, air_release_history
+SELECT country_code, reporting_year, facilities FROM coverage WHERE status = 'missing'

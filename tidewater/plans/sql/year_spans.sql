@@ -1,0 +1,10 @@
+-- needs: release_landing, air_release_history
+SELECT country_code, status,
+  string_agg(CASE WHEN a = b THEN CAST(a AS VARCHAR) ELSE CAST(a AS VARCHAR) || '–' || CAST(b AS VARCHAR) END,
+             ', ' ORDER BY a) AS spans
+FROM (SELECT country_code, status, min(reporting_year) AS a, max(reporting_year) AS b
+      FROM (SELECT country_code, status, reporting_year,
+              reporting_year - row_number() OVER (PARTITION BY country_code, status ORDER BY reporting_year) AS isl
+            FROM coverage WHERE status IN ('missing', 'left'))
+      GROUP BY country_code, status, isl)
+GROUP BY country_code, status
