@@ -24,14 +24,19 @@ def share4(numerator: Column, denominator: Column) -> Column:
     return F.when(d > 0, (F.floor(scaled).cast("double") / F.lit(10000.0)))
 
 
-def round4(value: Column) -> Column:
-    """Round a double to 4 places, half away from zero."""
-    return F.round(value, 4)
-
-
 def is_number(text: Column) -> Column:
     return text.rlike(NUMBER_PATTERN)
 
 
 def is_integer(text: Column) -> Column:
     return text.rlike(INTEGER_PATTERN)
+
+
+def exact_mean4(value: Column) -> Column:
+    """Mean of non-NULL values rounded to 4 places, half away from zero, from the exact decimal mean.
+
+    Each double is read as its shortest decimal form (as written in the
+    source), summed as a decimal, and divided and rounded in decimal
+    arithmetic, so the result does not depend on binary rounding of the sum.
+    """
+    return F.round(F.avg(value.cast("decimal(30,12)")), 4).cast("double")

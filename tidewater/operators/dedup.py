@@ -21,11 +21,17 @@ def latest_per_key(df: DataFrame, key: list[str] | str, version: str,
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+# Columns that order works changes sharing an updated_date, so that the
+# choice among them is repeatable; the lists are compared as joined text.
+WORK_TIEBREAK_COLUMNS = [
+    "cited_by_count", "fwci", "title", "doi", "publication_date", "publication_year", "type",
+    "language", "is_retracted", "is_xpac", "topic_id", "topic_name", "topic_score", "is_oa",
+    "oa_status", "created_date",
+]
+WORK_TIEBREAK_LISTS = ["sdg_ids", "institution_ids", "country_codes"]
+
+
 def work_tiebreak() -> list[Column]:
     """Repeatable order among works changes that share an updated_date."""
-    return [
-        F.col("cited_by_count").desc_nulls_last(),
-        F.col("fwci").desc_nulls_last(),
-        F.col("title").desc_nulls_last(),
-        F.col("doi").desc_nulls_last(),
-    ]
+    return ([F.col(c).desc_nulls_last() for c in WORK_TIEBREAK_COLUMNS]
+            + [F.array_join(F.col(c), "|").desc_nulls_last() for c in WORK_TIEBREAK_LISTS])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.functions.arrays import array_count, nested_distinct
-from tidewater.functions.numbers import round4, share4
+from tidewater.functions.numbers import exact_mean4, share4
 
 # The research subfield the lake keeps (Polymers and Plastics).
 SCOPE_SUBFIELD = "subfields/2507"
@@ -182,7 +182,7 @@ def works_by_country_year(countries: DataFrame) -> DataFrame:
         F.count_if(F.col("is_open_access")).alias("open_access_works"),
         F.count_if(F.col("has_sdg")).alias("sdg_tagged_works"),
         F.sum("cited_by_count").cast("long").alias("citations"),
-        F.avg("fwci").alias("mean_fwci"),
+        exact_mean4(F.col("fwci")).alias("mean_fwci"),
     )
     return grouped.select(
         "country_code", F.col("publication_year").cast("long").alias("publication_year"),
@@ -190,7 +190,7 @@ def works_by_country_year(countries: DataFrame) -> DataFrame:
         share4(F.col("open_access_works"), F.col("works")).alias("open_access_share"),
         "sdg_tagged_works",
         share4(F.col("sdg_tagged_works"), F.col("works")).alias("sdg_tagged_share"),
-        "citations", round4(F.col("mean_fwci")).alias("mean_fwci"),
+        "citations", "mean_fwci",
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from tidewater.functions.numbers import NUMBER_PATTERN
+from tidewater.operators.dedup import WORK_TIEBREAK_COLUMNS, WORK_TIEBREAK_LISTS
 from tidewater.plans.ops import RELEASE_FOLDER
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plans", "sql")
@@ -26,9 +27,13 @@ def _read(name: str) -> str:
         return fh.read()
 
 
+TIEBREAK = ", ".join([f"{c} DESC NULLS LAST" for c in WORK_TIEBREAK_COLUMNS]
+                     + [f"array_to_string({c}, '|') DESC NULLS LAST" for c in WORK_TIEBREAK_LISTS])
+
+
 def _fill(text: str) -> str:
     return (text.replace("{ws}", RE2_WHITE_SPACE).replace("{num}", NUMBER_PATTERN)
-            .replace("{release}", RELEASE_FOLDER))
+            .replace("{release}", RELEASE_FOLDER).replace("{tiebreak}", TIEBREAK))
 
 
 def _body(text: str) -> str:
