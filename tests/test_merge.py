@@ -76,3 +76,30 @@ def test_tombstones_after_watermark_only(spark):
                                    ("zz", "2026-09-01")], "work_id string, deleted_date string")
     got = sorted(r.id for r in apply_tombstones(stored, tombs, "2026-06-30").collect())
     assert got == ["b", "c"]
+
+
+def test_ordered_merge_equals_sequential_merges(spark):
+    from tidewater.operators.merge import merge_newer_wins_in_order
+    d1, d2, d3 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 1)
+    stored = spark.createDataFrame([works_row("s_null", None), works_row("s_old", d1),
+                                    works_row("s_new", d3)], schemas.WORKS)
+    days = {
+        "2026-10-01": [change_row("s_null", d3, True, "a"), change_row("s_old", d2, True, "b"),
+                       change_row("ins_null", None, True, "c"), change_row("ins", d1, True, "d"),
+                       change_row("tie", d2, True, "e1")],
+        "2026-10-02": [change_row("s_old", d2, True, "f"), change_row("ins_null", d3, True, "g"),
+                       change_row("ins", d2, True, "h"), change_row("ins", None, True, "h0"),
+                       change_row("s_new", d2, True, "i"), change_row("tie", d2, True, "e2")],
+        "2026-10-03": [change_row("s_old", d3, True, "j"), change_row("ins", d2, True, "k")],
+    }
+    expected = stored
+    for day in sorted(days):
+        day_changes = latest_per_key(spark.createDataFrame(days[day], schemas.CHANGES), "id",
+                                     "updated_date", work_tiebreak())
+        expected = merge_newer_wins(expected, day_changes, stamp())
+    rows = [(day, *[r[c] for c in schemas.CHANGES.names]) for day, rs in days.items() for r in rs]
+    changes = spark.createDataFrame(
+        rows, schemas.struct(("fetch_date", schemas.S), *[(f.name, f.dataType) for f in schemas.CHANGES.fields]))
+    got = merge_newer_wins_in_order(stored, changes.drop("in_scope"), "fetch_date", stamp(), work_tiebreak())
+    assert sorted((r.id, r.title, r.updated_date) for r in got.collect()) == \
+        sorted((r.id, r.title, r.updated_date) for r in expected.collect())

@@ -80,3 +80,37 @@ def test_latest_release_and_pending(spark):
                                        "name string, watermark string, path string, written_at timestamp_ntz")
         got = {x.source: x.due for x in ops.plan_pending_releases(snap, folders, writes, "ds").collect()}
         assert got == {"air_releases": due, "works": False}
+
+
+def _walk(nodes, edges):
+    """Plain depth-first walk per product, as the rule states it."""
+    nd = {r.node_id: r for r in nodes.collect()}
+    parents = {}
+    for e in edges.collect():
+        parents.setdefault(e.child_id, set()).add(e.parent_id)
+    out = {}
+    for pid, n in nd.items():
+        if not n.is_product:
+            continue
+        seen, found, stack = set(), set(), list(parents.get(pid, []))
+        while stack:
+            x = stack.pop()
+            if x not in nd or x in seen:
+                continue
+            seen.add(x)
+            if nd[x].is_product:
+                found.add(nd[x].name)
+            else:
+                stack.extend(parents.get(x, []))
+        out[pid] = sorted(found)
+    return out
+
+
+def test_nearest_upstream_matches_a_plain_walk(spark, data_root):
+    import os
+    for folder in ["odd", "sf0.001"]:
+        path = os.path.join(data_root, folder)
+        nodes = spark.read.parquet(f"{path}/lineage_nodes.parquet")
+        edges = spark.read.parquet(f"{path}/lineage_edges.parquet")
+        got = {r.node_id: r.upstream_products for r in ops.nearest_upstream_products(nodes, edges).collect()}
+        assert got == _walk(nodes, edges)

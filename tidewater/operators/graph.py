@@ -7,49 +7,55 @@ from pyspark.sql import functions as F
 
 
 def nearest_marked_ancestors(edges: DataFrame, nodes: DataFrame, starts: DataFrame,
-                             marked: str = "is_marked", max_rounds: int = 10_000) -> DataFrame:
+                             marked: str = "is_marked", max_rounds: int = 64) -> DataFrame:
     """For each start node, the first marked nodes on every upward path.
 
     ``edges`` has (child_id, parent_id); ``nodes`` has (node_id, name, <marked>);
-    ``starts`` has node_id.  From a start's parents, walk upward: a node that
-    is not in ``nodes`` is skipped, a node already visited from that start is
-    skipped, a marked node is recorded and not walked past, any other node's
-    parents are walked next.  The start itself is not pre-marked as visited,
-    so on a cycle it may record itself.
+    ``starts`` has node_id.  Walking up from a start's parents: a node missing
+    from ``nodes`` is skipped, a marked node is recorded and not walked past,
+    any other node's parents are walked next, and no node is walked twice.
+    The start is not pre-marked, so on a cycle it may record itself.
 
-    All starts walk together, one frontier join per round.  Each round's
-    frontier and visited set are checkpointed to the shared checkpoint folder
-    so lineage stays short however deep the graph is; the loop ends when the
-    frontier is empty, which the visited set guarantees.  Returns
-    (start_id, name) pairs.
+    What such a walk records is exactly the marked parents of the start and
+    of every unmarked node reachable from it through unmarked nodes.  So the
+    reachability among unmarked nodes is computed once for all starts by path
+    doubling (each round joins the closure with itself, so a chain of length
+    d needs about log2(d) rounds, and cycles simply stop adding pairs), and
+    one join then attaches the marked parents.  Each round is checkpointed to
+    the shared checkpoint folder.  Returns (start_id, name) pairs.
     """
-    up = edges.select("child_id", "parent_id").distinct()
     known = nodes.select("node_id", "name", F.coalesce(F.col(marked), F.lit(False)).alias("_m"))
-    frontier = (starts.select(F.col("node_id").alias("start_id"))
-                .join(up, F.col("start_id") == F.col("child_id"))
-                .select("start_id", F.col("parent_id").alias("node_id")).distinct())
-    visited = None
-    found = []
-    rounds = 0
-    while True:
-        step = frontier.join(known, "node_id", "inner")
-        if visited is not None:
-            step = step.join(visited, ["start_id", "node_id"], "left_anti")
-        step = step.checkpoint()
-        if step.isEmpty():
+    links = (edges.select("child_id", "parent_id").distinct()
+             .join(known.select(F.col("node_id").alias("parent_id"), F.col("_m").alias("_pm"),
+                                F.col("name").alias("_pname")), "parent_id", "inner"))
+    unmarked = known.where(~F.col("_m")).select(F.col("node_id").alias("child_id"))
+    # Edges between unmarked nodes, and each node's marked parents.
+    to_unmarked = links.where(~F.col("_pm")).select(F.col("child_id").alias("u"),
+                                                    F.col("parent_id").alias("v"))
+    step = to_unmarked.join(unmarked.select(F.col("child_id").alias("u")), "u", "left_semi")
+    first_marked = links.where(F.col("_pm")).select(F.col("child_id").alias("u"),
+                                                    F.col("_pname").alias("name"))
+    closure = step.distinct().checkpoint()
+    size = closure.count()
+    for _ in range(max_rounds):
+        longer = (closure.alias("a").join(closure.alias("b"), F.col("a.v") == F.col("b.u"))
+                  .select(F.col("a.u").alias("u"), F.col("b.v").alias("v")))
+        grown = closure.unionByName(longer).distinct().checkpoint()
+        new_size = grown.count()
+        closure = grown
+        if new_size == size:
             break
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("lineage walk did not converge")
-        found.append(step.where(F.col("_m")).select("start_id", "name"))
-        visited = (step.select("start_id", "node_id") if visited is None
-                   else visited.unionByName(step.select("start_id", "node_id"))).checkpoint()
-        frontier = (step.where(~F.col("_m"))
-                    .join(up, F.col("node_id") == F.col("child_id"))
-                    .select("start_id", F.col("parent_id").alias("node_id")).distinct())
-    if not found:
-        return starts.sparkSession.createDataFrame([], "start_id string, name string")
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+        size = new_size
+    else:
+        raise RuntimeError("lineage closure did not converge")
+    start_ids = starts.select(F.col("node_id").alias("start_id")).distinct()
+    # Nodes whose marked parents a start records: itself, its unmarked
+    # parents, and every unmarked node reachable from those.
+    direct = (start_ids.join(to_unmarked, F.col("start_id") == F.col("u"))
+              .select("start_id", F.col("v").alias("via")))
+    beyond = (direct.join(closure, F.col("via") == F.col("u"))
+              .select("start_id", F.col("v").alias("via")))
+    sources = (start_ids.select("start_id", F.col("start_id").alias("via"))
+               .unionByName(direct).unionByName(beyond).distinct())
+    return (sources.join(first_marked, F.col("via") == F.col("u"))
+            .select("start_id", "name").distinct())

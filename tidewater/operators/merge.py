@@ -6,7 +6,7 @@ next state of the table rather than changing it in place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Stored id sets up to this many rows are broadcast to filter the changes
@@ -68,3 +68,35 @@ def apply_tombstones(stored: DataFrame, tombstones: DataFrame, after: str, key:
     gone = (tombstones.where(F.col(tomb_date) > F.lit(after))
             .select(F.col(tomb_key).alias(key)))
     return stored.join(gone, key, "left_anti")
+
+
+def merge_newer_wins_in_order(stored: DataFrame, changes: DataFrame, order: str,
+                              loaded_at: Column, tiebreak: list[Column] | None = None,
+                              key: str = "id", version: str = "updated_date",
+                              stamp: str = "loaded_at") -> DataFrame:
+    """Apply in-scope change batches in ascending ``order`` as successive newer-wins merges.
+
+    Equal to running ``merge_newer_wins`` once per batch value, in order,
+    but as one plan: per key the sequence is the stored row (first) and each
+    batch's newest change.  Its first element stays when that element's
+    version is NULL (nothing compares newer than NULL); otherwise the
+    earliest element with the greatest non-NULL version wins, since only a
+    strictly newer version replaces.  Both windows share the key
+    partitioning, so this is one shuffle.
+    """
+    from tidewater.operators.dedup import latest_per_key
+    value_cols = [c for c in stored.columns if c not in (key, stamp)]
+    newest = latest_per_key(changes, [key, order], version, tiebreak)
+    rows = (stored.select(key, *value_cols, stamp, F.lit("").alias("_pos"))
+            .unionByName(newest.select(key, *value_cols, loaded_at.alias(stamp),
+                                       F.col(order).cast("string").alias("_pos"))))
+    by_pos = Window.partitionBy(key).orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("_first_null", F.first(F.col(version).isNull()).over(by_pos))
+    first_null = F.col("_first_null")
+    pick = Window.partitionBy(key).orderBy(
+        F.when(first_null, F.col("_pos")).asc_nulls_last(),
+        F.when(~first_null, F.col(version)).desc_nulls_last(),
+        F.col("_pos").asc())
+    return (rows.withColumn("_rank", F.row_number().over(pick)).where(F.col("_rank") == 1)
+            .select(key, *value_cols, stamp))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans.research import type_feed
-from tidewater.plans.works_loads import WORKS, feed_next_state, land_feed
-from tidewater.sources.store import TableStore, now_stamp
+from tidewater.operators.dedup import work_tiebreak
+from tidewater.operators.merge import merge_newer_wins_in_order
+from tidewater.plans.works_loads import WORKS, land_feed
+from tidewater.sources.store import TableStore, now_stamp, stamp_literal
 
 LANDING_SCHEMA = schemas.struct(*schemas.LANDING_FIELDS, ("fetch_date", schemas.S))
 
@@ -31,23 +33,19 @@ def land_days_in_order(spark: SparkSession, api_records: DataFrame, landing_root
 
 
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into works, fetch dates in ascending order.
+    """Merge one micro-batch into works, its fetch dates applied in ascending order.
 
-    A batch id that is already logged was committed before a restart and is
-    skipped, which makes the sink idempotent.
+    The batch is one plan and one write.  A batch id that is already logged
+    was committed before a restart and is skipped, which makes the sink
+    idempotent.
     """
     step = f"batch-{batch_id}"
     if any(e.step == step for e in store.entries(WORKS)):
         return
-    days = [r.fetch_date for r in batch.select("fetch_date").distinct().orderBy("fetch_date").collect()]
-    done = {e.watermark for e in store.entries(WORKS) if e.step.startswith("batch-")}
-    for day in days:
-        if day in done:
-            continue
-        changes = type_feed(batch.where(F.col("fetch_date") == F.lit(day)))
-        loaded_at = now_stamp()
-        state = feed_next_state(store.read(WORKS, schemas.WORKS), changes, loaded_at)
-        store.write(WORKS, state, step, day, loaded_at)
+    loaded_at = now_stamp()
+    state = merge_newer_wins_in_order(store.read(WORKS, schemas.WORKS), type_feed(batch),
+                                      "fetch_date", stamp_literal(loaded_at), work_tiebreak())
+    store.write(WORKS, state, step, None, loaded_at)
 
 
 def stream_feed(spark: SparkSession, store: TableStore, landing_root: str,
