@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
-from tidewater.operators.merge import apply_tombstones, merge_newer_wins, scope_or_known
+from tidewater.operators.merge import (apply_tombstones, merge_newer_wins,
+                                       merge_newer_wins_broadcast, scope_or_known)
 
 T0 = dt.datetime(2026, 1, 1)
 OLD, NEW = dt.datetime(2026, 3, 1), dt.datetime(2026, 5, 1)
@@ -38,7 +39,11 @@ def test_merge_truth_table(spark):
         change_row("null_change", None, True), change_row("null_stored", NEW, True),
         change_row("insert_null", None, True), change_row("ignored", NEW, False),
     ], schemas.CHANGES)
-    got = {r.id: r for r in merge_newer_wins(stored, changes, stamp()).collect()}
+    plans = [merge_newer_wins(stored, changes, stamp()),
+             merge_newer_wins_broadcast(stored, changes, stamp())]
+    results = [{r.id: r for r in p.collect()} for p in plans]
+    assert results[0] == results[1]
+    got = results[0]
     assert set(got) == {"newer", "equal", "older", "null_change", "null_stored", "untouched",
                         "insert_null"}
     assert got["newer"].title == "change" and got["newer"].loaded_at == dt.datetime(2026, 10, 6, 12)

@@ -100,3 +100,42 @@ def merge_newer_wins_in_order(stored: DataFrame, changes: DataFrame, order: str,
         F.col("_pos").asc())
     return (rows.withColumn("_rank", F.row_number().over(pick)).where(F.col("_rank") == 1)
             .select(key, *value_cols, stamp))
+
+
+# Change sets up to this many rows are merged with broadcast joins, so the
+# stored table is scanned in place and never shuffled; larger ones use the
+# full outer join.
+BROADCAST_CHANGE_ROWS = 2_000_000
+
+
+def merge_newer_wins_broadcast(stored: DataFrame, changes: DataFrame, loaded_at: Column,
+                               key: str = "id", version: str = "updated_date",
+                               flag: str = "in_scope", stamp: str = "loaded_at") -> DataFrame:
+    """``merge_newer_wins`` for a change set known to be small.
+
+    The stored table meets the broadcast changes in one map-side left join
+    (update, delete or keep per row); the keys it holds are found by a
+    second, key-only map-side semi join, and the remaining in-scope changes
+    are the inserts.  Neither step shuffles the stored table.
+    """
+    value_cols = [c for c in stored.columns if c not in (key, stamp)]
+    c = F.broadcast(changes.select(key, F.struct(*value_cols, flag).alias("_c")))
+    joined = stored.join(c, key, "left")
+    has_c = F.col("_c").isNotNull()
+    scoped = F.coalesce(F.col("_c")[flag], F.lit(False))
+    newer = F.coalesce(F.col("_c")[version] > F.col(version), F.lit(False))
+    kept = (joined.where(~has_c | scoped).select(
+        key, *[F.when(has_c & newer, F.col("_c")[n]).otherwise(F.col(n)).alias(n) for n in value_cols],
+        F.when(has_c & newer, loaded_at).otherwise(F.col(stamp)).alias(stamp)))
+    present = stored.select(key).join(F.broadcast(changes.select(key)), key, "left_semi")
+    inserts = (changes.where(F.col(flag)).join(F.broadcast(present), key, "left_anti")
+               .select(key, *value_cols, loaded_at.alias(stamp)))
+    return kept.unionByName(inserts)
+
+
+def merge_upsert(stored: DataFrame, changes: DataFrame, loaded_at: Column,
+                 change_rows: int | None, **names) -> DataFrame:
+    """Newer-wins merge, choosing the broadcast plan when the change count proves it small."""
+    if change_rows is not None and change_rows <= BROADCAST_CHANGE_ROWS:
+        return merge_newer_wins_broadcast(stored, changes, loaded_at, **names)
+    return merge_newer_wins(stored, changes, loaded_at, **names)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
-from tidewater.operators.merge import apply_tombstones, merge_newer_wins, scope_or_known
+from tidewater.operators.merge import apply_tombstones, merge_upsert, scope_or_known
 from tidewater.plans.research import SCOPE_SUBFIELD, flatten_snapshot, land_feed_records, type_feed
 from tidewater.sources.store import TableStore, now_stamp, stamp_literal
 from tidewater.sources.tables import read_table, read_tombstones, scan_snapshot_range
@@ -37,13 +37,25 @@ def snapshot_changes(spark: SparkSession, data_dir: str, after: str, until: str,
     return latest_per_key(selected, "id", "updated_date", work_tiebreak())
 
 
+def staged(changes: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise a change set in the shared checkpoint folder and count it."""
+    kept = changes.checkpoint()
+    return kept, kept.count()
+
+
 def snapshot_next_state(spark: SparkSession, data_dir: str, stored: DataFrame,
                         stored_rows: int, after: str, until: str, loaded_at: dt.datetime,
                         apply_deletions: bool = True,
                         scope_subfield: str = SCOPE_SUBFIELD) -> DataFrame:
-    """The works table after merging the snapshot range, then (optionally) the tombstones."""
+    """The works table after merging the snapshot range, then (optionally) the tombstones.
+
+    The change set is materialised first (a staging step, checkpointed to the
+    shared folder): its row count then decides the merge plan, and the
+    snapshot scan is not repeated by the merge.
+    """
     changes = snapshot_changes(spark, data_dir, after, until, stored, stored_rows, scope_subfield)
-    merged = merge_newer_wins(stored, changes, stamp_literal(loaded_at))
+    changes, rows = staged(changes)
+    merged = merge_upsert(stored, changes, stamp_literal(loaded_at), rows)
     if apply_deletions:
         merged = apply_tombstones(merged, read_tombstones(spark, data_dir), after)
     return merged
@@ -100,9 +112,10 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def feed_next_state(stored: DataFrame, day_changes: DataFrame,
                     loaded_at: dt.datetime) -> DataFrame:
-    """The works table after merging one fetch date's typed changes."""
+    """The works table after merging one fetch date's typed changes (staged, then merged)."""
     latest = latest_per_key(day_changes.drop("fetch_date"), "id", "updated_date", work_tiebreak())
-    return merge_newer_wins(stored, latest, stamp_literal(loaded_at))
+    latest, rows = staged(latest)
+    return merge_upsert(stored, latest, stamp_literal(loaded_at), rows)
 
 
 def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fetch_date: str,
