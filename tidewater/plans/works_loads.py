@@ -110,16 +110,22 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("fetch_date", *schemas.LANDING_COLUMNS))
 
 
-def feed_next_state(stored: DataFrame, day_changes: DataFrame,
-                    loaded_at: dt.datetime) -> DataFrame:
-    """The works table after merging one fetch date's typed changes (staged, then merged)."""
+def feed_next_state(stored: DataFrame, day_changes: DataFrame, loaded_at: dt.datetime,
+                    day_rows: int | None = None) -> DataFrame:
+    """The works table after merging one fetch date's typed changes.
+
+    ``day_rows``, the landed row count of the day, bounds the change set; the
+    day's landing folder is already materialised, so without a count the
+    changes are staged and counted first.
+    """
     latest = latest_per_key(day_changes.drop("fetch_date"), "id", "updated_date", work_tiebreak())
-    latest, rows = staged(latest)
-    return merge_upsert(stored, latest, stamp_literal(loaded_at), rows)
+    if day_rows is None:
+        latest, day_rows = staged(latest)
+    return merge_upsert(stored, latest, stamp_literal(loaded_at), day_rows)
 
 
 def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fetch_date: str,
-                  loaded_at: dt.datetime | None = None, known_nonempty: bool = False) -> str | None:
+                  loaded_at: dt.datetime | None = None, day_rows: int | None = None) -> str | None:
     """Merge one fetch date of landed feed rows into the store's works table.
 
     A day with no rows is skipped, and so is a rerun of the day that was
@@ -129,16 +135,21 @@ def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fet
     if last is not None and last.step == "feed" and last.watermark == fetch_date:
         return None
     day = type_feed(landed.where(F.col("fetch_date") == F.lit(fetch_date)))
-    if not known_nonempty and day.isEmpty():
+    if day_rows == 0 or (day_rows is None and day.isEmpty()):
         return None
     loaded_at = loaded_at or now_stamp()
-    state = feed_next_state(store.read(WORKS, schemas.WORKS), day, loaded_at)
+    state = feed_next_state(store.read(WORKS, schemas.WORKS), day, loaded_at, day_rows)
     return store.write(WORKS, state, "feed", fetch_date, loaded_at)
 
 
 def feed_days(landed: DataFrame) -> list[str]:
     """Distinct fetch dates in ascending order (one small row per day)."""
-    return [r.fetch_date for r in landed.select("fetch_date").distinct()
+    return [day for day, _ in feed_day_counts(landed)]
+
+
+def feed_day_counts(landed: DataFrame) -> list[tuple[str, int]]:
+    """(fetch date, landed rows) in ascending date order (one small row per day)."""
+    return [(r.fetch_date, int(r["count"])) for r in landed.groupBy("fetch_date").count()
             .orderBy("fetch_date").collect()]
 
 
@@ -155,15 +166,17 @@ def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
     marker = store.latest("landing")
     if marker is None:
         land_feed(spark, read_table(spark, data_dir, "api_records"), landing_dir)
-        days = feed_days(read_landing(spark, landing_dir))
-        # The landing entry lists the days landed, so later runs need not list them.
-        store.append_log("landing", "land", ",".join(days), landing_dir, len(days), now_stamp())
+        counts = feed_day_counts(read_landing(spark, landing_dir))
+        # The landing entry lists each day landed and its rows, so later runs
+        # need not list them and each day's merge knows its size.
+        store.append_log("landing", "land", ",".join(f"{d}={n}" for d, n in counts), landing_dir,
+                         sum(n for _, n in counts), now_stamp())
         marker = store.latest("landing")
-    days = [d for d in (marker.watermark or "").split(",") if d]
+    days = [tuple(x.split("=")) for x in (marker.watermark or "").split(",") if x]
     done = {e.watermark for e in store.entries(WORKS) if e.step == "feed"}
-    pending = [d for d in days if d not in done]
+    pending = [(d, int(n)) for d, n in days if d not in done]
     if pending:
         landed = read_landing(spark, landing_dir)
-        for day in pending:
-            load_feed_day(spark, store, landed, day, known_nonempty=True)
+        for day, rows in pending:
+            load_feed_day(spark, store, landed, day, day_rows=rows)
     return store.read(WORKS, schemas.WORKS)
