@@ -603,32 +603,41 @@ def weekly_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly run: find the newest release, land and validate it, apply it when due, then rebuild."""
-    history = air_release_history(spark, data_dir)
-    store = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS)
+    """Weekly run: find the newest release, land and validate it, apply it when due, then rebuild.
+
+    The run's history holds the accepted versions below the newest listed one,
+    as it stood before this week's release.
+    """
     latest = find_latest_release(spark, data_dir).where(
         F.col("dataset") == F.lit(ops.RELEASE_DATASET)).collect()
+    store = store_for(spark, data_dir, "weekly-release-run", PRODUCT_INPUTS + ["release_folders"])
+    newest = int(latest[0].version) if latest else None
+    earlier = land_air_release(spark, data_dir)
+    if newest is not None:
+        earlier = earlier.where(F.col(sus.VERSION) < F.lit(newest))
+    history = rl.load_history(spark, store, earlier, f"{store.root}/landing")
     stored = rl.history_version(store)
     steps = []
-    if not latest:
+    if newest is None:
         steps.append(("find release", "none", ops.RELEASE_DATASET))
     else:
-        version = int(latest[0].version)
-        due = stored is None or version > stored
+        due = stored is None or newest > stored
         steps.append(("find release", "due" if due else "not due",
                       f"{latest[0].name}; stored version {stored}"))
         if due:
-            raw = _raw_releases(spark, data_dir).where(F.col(sus.VERSION) == F.lit(version))
+            raw = _raw_releases(spark, data_dir).where(F.col(sus.VERSION) == F.lit(newest))
             sus.require_columns(raw)
             reasons = sorted({r.reason for r in sus.rejected_versions(raw).collect()})
             if not reasons and raw.isEmpty():
                 reasons = ["no rows for the version"]
             if reasons:
-                steps.append(("validate release", "rejected", f"version {version}: " + ", ".join(reasons)))
+                steps.append(("validate release", "rejected", f"version {newest}: " + ", ".join(reasons)))
             else:
-                landed = sus.land_air_release(raw)
-                rl.load_release(store, landed.drop(sus.VERSION), version)
-                steps.append(("apply release", "applied", f"version {version}"))
+                landing = f"{store.root}/weekly-landing"
+                counts = rl.write_landing(sus.land_air_release(raw), landing)
+                steps.append(("land release", "landed", f"version {newest}: {counts.get(newest, 0)} rows"))
+                rl.load_release(store, rl.read_landing(spark, landing, newest), newest)
+                steps.append(("apply release", "applied", f"version {newest}"))
                 history = store.read(rl.HISTORY, schemas.HISTORY)
     m = models(spark, data_dir)
     m.history = history

@@ -88,7 +88,9 @@ def load_history(spark: SparkSession, store: TableStore, landed: DataFrame,
     """Apply every accepted version above the stored one, in ascending order."""
     marker = store.latest("landing")
     if marker is None:
-        counts = write_landing(landed, landing_dir)
+        # Cleaning and validation run once: the landed rows are checkpointed,
+        # then written and counted from the checkpoint.
+        counts = write_landing(landed.checkpoint(), landing_dir)
         versions = sorted(counts)
         # The landing entry lists the accepted versions, so later runs need not recompute them.
         store.append_log("landing", "land", ",".join(map(str, versions)), landing_dir,
