@@ -17,7 +17,7 @@ from tidewater.operators.dedup import WORK_TIEBREAK_COLUMNS, WORK_TIEBREAK_LISTS
 from tidewater.plans.ops import RELEASE_FOLDER
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "plans", "sql")
-FRAGMENTS = {"release_landing", "air_release_history", "works_current"}
+FRAGMENTS = {"release_landing", "air_release_history", "works_current", "lineage_walk"}
 # White space as Python's str.isspace() defines it, in RE2 syntax.
 RE2_WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\pZ]"
 
