@@ -130,3 +130,12 @@ def test_sample_is_reproducible_and_sorted(spark, tiny):
     from tidewater.sources.export import seeded_sample
     again = [r.id for r in seeded_sample(jobs.works(spark, tiny), "id", jobs.SAMPLE_SEED, 3000).collect()]
     assert sorted(again) == first
+
+
+def test_load_changes_add_up(spark, tiny, works_rows):
+    rows = sorted(jobs.works_load_changes(spark, tiny).collect(), key=lambda r: r.load_seq)
+    assert rows[0].step == "snapshot" and rows[0].inserted == rows[0].rows
+    for before, after in zip(rows, rows[1:]):
+        assert after.rows == before.rows + after.inserted - after.deleted
+        assert after.deleted == 0 and after.step == "feed"
+    assert rows[-1].rows == len(works_rows)

@@ -648,3 +648,9 @@ def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected release version with every reason found, for the landing report."""
     return sus.rejected_versions(_raw_releases(spark, data_dir))
+
+
+def works_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed load of the works table: rows inserted, replaced, deleted and kept."""
+    works(spark, data_dir)
+    return wl.load_changes(_full_store(spark, data_dir))

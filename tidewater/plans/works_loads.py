@@ -180,3 +180,36 @@ def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
         for day, rows in pending:
             load_feed_day(spark, store, landed, day, day_rows=rows)
     return store.read(WORKS, schemas.WORKS)
+
+
+def load_changes(store: TableStore) -> DataFrame:
+    """What each committed works load changed: inserted, replaced, deleted and kept rows.
+
+    Consecutive committed states are compared by id (a full outer join per
+    load, on the key only plus the load stamp); a replaced row is one whose
+    stamp moved, since only a replacement stamps a row anew.
+    """
+    spark = store.spark
+    entries = [e for e in store.entries(WORKS)]
+    previous = spark.createDataFrame([], "id string, loaded_at timestamp_ntz")
+    parts = []
+    for entry in entries:
+        current = store.read_entry(entry, schemas.WORKS).select("id", "loaded_at")
+        pair = previous.withColumnRenamed("loaded_at", "_before").join(
+            current.withColumnRenamed("loaded_at", "_after"), "id", "full")
+        before, after = F.col("_before").isNotNull(), F.col("_after").isNotNull()
+        parts.append(pair.agg(
+            F.count_if(after & ~before).alias("inserted"),
+            F.count_if(after & before & ~F.col("_after").eqNullSafe(F.col("_before"))).alias("replaced"),
+            F.count_if(before & ~after).alias("deleted"),
+            F.count_if(after & before & F.col("_after").eqNullSafe(F.col("_before"))).alias("kept"),
+            F.count_if(after).alias("rows"),
+        ).select(F.lit(entry.seq).cast("int").alias("load_seq"), F.lit(entry.step).alias("step"),
+                 F.lit(entry.watermark).cast("string").alias("watermark"),
+                 stamp_literal(entry.loaded_at).alias("loaded_at"),
+                 "inserted", "replaced", "deleted", "kept", "rows"))
+        previous = current
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
