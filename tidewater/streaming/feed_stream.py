@@ -13,7 +13,6 @@ a fetch date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans.research import type_feed
