@@ -46,7 +46,7 @@ def test_feed_day_merge_does_not_shuffle_works(spark, tiny):
     from tidewater.sources.store import now_stamp
     store = jobs._full_store(spark, tiny)
     jobs.works(spark, tiny)
-    landed = wl.read_landing(spark, f"{store.root}/landing")
+    landed = wl.read_landing(spark, store.latest("landing").path)
     day = type_feed(landed.where(F.col("fetch_date") == "2026-10-06"))
     text = plan_text(wl.feed_next_state(store.read("works", schemas.WORKS), day, now_stamp(), 10))
     assert "Exchange hashpartitioning" not in text and "BroadcastHashJoin" in text

@@ -31,7 +31,7 @@ from tidewater.plans.products import Models
 from tidewater.session import shared_root
 from tidewater.sources import export
 from tidewater.streaming import feed_stream
-from tidewater.sources.store import TableStore, now_stamp, stamp_literal
+from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
 from tidewater.sources.tables import (input_fingerprint, read_country_codes,
                                       read_reporting_exits, read_table, read_tombstones,
                                       scan_snapshot_range)
@@ -103,7 +103,7 @@ def works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current works table: the snapshot load, then every feed day in date order."""
     store, _ = _snapshot_entry(spark, data_dir)
     return wl.load_works_full(spark, data_dir, store, SNAPSHOT_RELEASE,
-                              landing_dir=f"{store.root}/landing")
+                              landing_base=f"{store.root}/landing")
 
 
 load_works_full = works
@@ -115,11 +115,11 @@ def load_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir, "feed-day", RESEARCH_INPUTS)
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, entry)
-    landing = f"{store.root}/landing"
     if not store.entries("landing"):
+        landing = fresh_path(f"{store.root}/landing")
         wl.land_feed(spark, read_table(spark, data_dir, "api_records"), landing, FEED_DAY)
         store.append_log("landing", "land", FEED_DAY, landing, 0, now_stamp())
-    wl.load_feed_day(spark, store, wl.read_landing(spark, landing), FEED_DAY)
+    wl.load_feed_day(spark, store, wl.read_landing(spark, store.latest("landing").path), FEED_DAY)
     return store.read(wl.WORKS, schemas.WORKS)
 
 
@@ -288,7 +288,7 @@ PRODUCT_INPUTS = RESEARCH_INPUTS + RELEASE_INPUTS + ["country_codes", "reporting
 def models(spark: SparkSession, data_dir: str) -> Models:
     """Every model of the product build over the two loaded tables."""
     history = air_release_history(spark, data_dir)
-    landing = f"{store_for(spark, data_dir, 'air-releases', RELEASE_INPUTS).root}/landing"
+    landing = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS).latest("landing").path
     return Models(works=works(spark, data_dir), history=history,
                   landed_releases=rl.read_all_landing(spark, landing),
                   country_codes=read_country_codes(spark, data_dir),
@@ -495,12 +495,13 @@ def stream_feed_into_works(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir, "works-stream", RESEARCH_INPUTS)
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, entry)
-    landing = f"{store.root}/landing"
     if not store.entries("landing"):
+        landing = fresh_path(f"{store.root}/landing")
         api = read_table(spark, data_dir, "api_records")
         feed_stream.land_days_in_order(spark, api, landing, wl.feed_days(api))
         store.append_log("landing", "land", None, landing, 0, now_stamp())
-    feed_stream.stream_feed(spark, store, landing, f"{store.root}/_stream_checkpoint")
+    landing = store.latest("landing").path
+    feed_stream.stream_feed(spark, store, landing, f"{landing}-stream-checkpoint")
     return store.read(wl.WORKS, schemas.WORKS)
 
 
@@ -567,7 +568,7 @@ def daily_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, before)
     steps = []
-    landing = f"{store.root}/landing"
+    landing = fresh_path(f"{store.root}/landing")
     wl.land_feed(spark, read_table(spark, data_dir, "api_records"), landing, day)
     steps.append(("land feed", "landed", day))
     path = wl.load_feed_day(spark, store, wl.read_landing(spark, landing), day)
@@ -633,7 +634,7 @@ def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             if reasons:
                 steps.append(("validate release", "rejected", f"version {newest}: " + ", ".join(reasons)))
             else:
-                landing = f"{store.root}/weekly-landing"
+                landing = fresh_path(f"{store.root}/weekly-landing")
                 counts = rl.write_landing(sus.land_air_release(raw), landing)
                 steps.append(("land release", "landed", f"version {newest}: {counts.get(newest, 0)} rows"))
                 rl.load_release(store, rl.read_landing(spark, landing, newest), newest)

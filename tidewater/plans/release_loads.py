@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators.scd2 import FROM, TO, apply_release
-from tidewater.sources.store import TableStore, now_stamp, stamp_literal
+from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
 
 HISTORY = "air_releases"
 VERSION = "release_version"
@@ -20,14 +20,14 @@ class ReleaseCheckFailed(RuntimeError):
 
 
 def write_landing(landed: DataFrame, landing_dir: str) -> dict[int, int]:
-    """One headed gzip CSV folder per version; returns the row count per version.
+    """One headed gzip CSV folder per version under a new folder; returns the row count per version.
 
     Only the nine landing columns are written.  Quotes are escaped by
     doubling so that text with commas, quotes or line breaks reads back
     whole.
     """
-    (landed.select(VERSION, *schemas.RELEASE_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
+    (landed.select(VERSION, *schemas.RELEASE_COLUMNS).write.mode("errorifexists")
+     .option("header", True)
      .option("compression", "gzip").option("escape", '"')
      .partitionBy(VERSION).csv(landing_dir))
     counts = landed.groupBy(VERSION).count().collect()
@@ -84,12 +84,13 @@ def load_release(store: TableStore, release: DataFrame, version: int,
 
 
 def load_history(spark: SparkSession, store: TableStore, landed: DataFrame,
-                 landing_dir: str) -> DataFrame:
+                 landing_base: str) -> DataFrame:
     """Apply every accepted version above the stored one, in ascending order."""
     marker = store.latest("landing")
     if marker is None:
         # Cleaning and validation run once: the landed rows are checkpointed,
         # then written and counted from the checkpoint.
+        landing_dir = fresh_path(landing_base)
         counts = write_landing(landed.checkpoint(), landing_dir)
         versions = sorted(counts)
         # The landing entry lists the accepted versions, so later runs need not recompute them.
@@ -100,7 +101,7 @@ def load_history(spark: SparkSession, store: TableStore, landed: DataFrame,
     for version in versions:
         stored = history_version(store)
         if stored is None or version > stored:
-            load_release(store, read_landing(spark, landing_dir, version), version)
+            load_release(store, read_landing(spark, marker.path, version), version)
     return store.read(HISTORY, schemas.HISTORY)
 
 

@@ -16,7 +16,7 @@ from tidewater import schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
 from tidewater.operators.merge import apply_tombstones, merge_upsert, scope_or_known
 from tidewater.plans.research import SCOPE_SUBFIELD, flatten_snapshot, land_feed_records, type_feed
-from tidewater.sources.store import TableStore, now_stamp, stamp_literal
+from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
 from tidewater.sources.tables import read_table, read_tombstones, scan_snapshot_range
 
 WORKS = "works"
@@ -87,20 +87,22 @@ def load_snapshot(spark: SparkSession, data_dir: str, store: TableStore, until:
 
 def land_feed(spark: SparkSession, api_records: DataFrame, landing_dir: str,
               fetch_date: str | None = None) -> None:
-    """Write landing JSON lines, one folder per fetch date; a day is replaced whole.
+    """Write landing JSON lines under a new landing root, one folder per fetch date.
 
     With ``fetch_date`` only that day is written, and written even with zero
-    rows, so a refetch that found nothing clears the day.  Without it every
-    day in ``api_records`` is rewritten in one job.
+    rows, so a refetch that found nothing still yields the day's (empty)
+    landing.  Without it every day in ``api_records`` is written in one job.
+    The root must be new: a day is replaced by landing it under a fresh
+    root that the load log then points at, never by deleting files.
     """
     landed = land_feed_records(api_records)
     if fetch_date is not None:
         day = landed.where(F.col("fetch_date") == F.lit(fetch_date)).drop("fetch_date")
-        (day.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false")
+        (day.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false")
          .json(f"{landing_dir}/fetch_date={fetch_date}"))
         return
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").partitionBy("fetch_date").json(landing_dir))
+    (landed.write.mode("errorifexists").option("ignoreNullFields", "false")
+     .partitionBy("fetch_date").json(landing_dir))
 
 
 def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -154,7 +156,7 @@ def feed_day_counts(landed: DataFrame) -> list[tuple[str, int]]:
 
 
 def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
-                    until: str, landing_dir: str) -> DataFrame:
+                    until: str, landing_base: str) -> DataFrame:
     """Snapshot load into an empty table, then every feed day in date order.
 
     Progress is read back from the load log, so after a stop the run resumes
@@ -165,6 +167,7 @@ def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
         load_snapshot(spark, data_dir, store, until, after=INITIAL_WATERMARK)
     marker = store.latest("landing")
     if marker is None:
+        landing_dir = fresh_path(landing_base)
         land_feed(spark, read_table(spark, data_dir, "api_records"), landing_dir)
         counts = feed_day_counts(read_landing(spark, landing_dir))
         # The landing entry lists each day landed and its rows, so later runs
@@ -176,7 +179,7 @@ def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
     done = {e.watermark for e in store.entries(WORKS) if e.step == "feed"}
     pending = [(d, int(n)) for d, n in days if d not in done]
     if pending:
-        landed = read_landing(spark, landing_dir)
+        landed = read_landing(spark, marker.path)
         for day, rows in pending:
             load_feed_day(spark, store, landed, day, day_rows=rows)
     return store.read(WORKS, schemas.WORKS)

@@ -30,6 +30,15 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+def fresh_path(base: str) -> str:
+    """A folder name under ``base``'s parent that no earlier write used.
+
+    Writers never overwrite: a replacement goes to a fresh folder and the
+    load log points at the newest, so nothing written before is deleted.
+    """
+    return f"{base}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def now_stamp() -> dt.datetime:
     """The run's stamp: naive UTC with microseconds."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
