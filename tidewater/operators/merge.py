@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Stored id sets up to this many rows are broadcast to filter the changes
-# before any shuffle; larger ones are joined by a shuffle on the key.
-BROADCAST_KEY_ROWS = 5_000_000
+# Stored id sets up to this many rows (about 40 bytes each as a hashed
+# relation, so under 100 MB) are broadcast to filter the changes before any
+# shuffle; larger ones are joined by a shuffle on the key.
+BROADCAST_KEY_ROWS = 2_000_000
 
 
 def scope_or_known(changes: DataFrame, stored_keys: DataFrame, key: str = "id",
@@ -102,10 +103,10 @@ def merge_newer_wins_in_order(stored: DataFrame, changes: DataFrame, order: str,
             .select(key, *value_cols, stamp))
 
 
-# Change sets up to this many rows are merged with broadcast joins, so the
-# stored table is scanned in place and never shuffled; larger ones use the
-# full outer join.
-BROADCAST_CHANGE_ROWS = 2_000_000
+# Change sets up to this many rows (a works row is about half a kilobyte, so
+# about 100 MB) are merged with broadcast joins, so the stored table is
+# scanned in place and never shuffled; larger ones use the full outer join.
+BROADCAST_CHANGE_ROWS = 200_000
 
 
 def merge_newer_wins_broadcast(stored: DataFrame, changes: DataFrame, loaded_at: Column,
