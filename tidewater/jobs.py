@@ -172,28 +172,35 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot row as a change-set row: topic, open-access and SDG leaves, institution
+    lists, in-scope flag."""
     snapshot = spark.read.schema(schemas.SNAPSHOT).parquet(f"{data_dir}/work_snapshot.parquet")
     return research.flatten_snapshot(snapshot)
 
 
 def nested_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot row's institution ids and country codes, first-seen order, no NULLs or repeats."""
     snapshot = spark.read.schema(schemas.SNAPSHOT).parquet(f"{data_dir}/work_snapshot.parquet")
     return research.nested_institutions(snapshot)
 
 
 def latest_change_per_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot change per work id (a NULL updated_date ranks lowest)."""
     return latest_per_key(flatten_snapshot(spark, data_dir), "id", "updated_date", work_tiebreak())
 
 
 def land_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed records as the 21 flat landing columns, personal fields never parsed."""
     return research.land_feed_records(read_table(spark, data_dir, "api_records"))
 
 
 def type_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed feed rows typed into the change-set shape, source 'api', all in scope."""
     return research.type_feed(land_feed_records(spark, data_dir))
 
 
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works published from 30 days before the as-of date on, future dates and xpac included."""
     return research.recent_window(works(spark, data_dir), AS_OF)
 
 
@@ -201,22 +208,27 @@ def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works renamed for the products, flags defaulted, SDG and date flags derived; no row dropped."""
     return research.stage_works(works(spark, data_dir), AS_OF)
 
 
 def countable_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works that count in products: not retracted, not xpac, with a year not past the as-of year."""
     return research.countable_works(stage_works(spark, data_dir))
 
 
 def work_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per countable work and country code it names."""
     return research.work_countries(countable_works(spark, data_dir))
 
 
 def works_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product: works, open-access and SDG counts and shares, citations and mean FWCI per country and year."""
     return research.works_by_country_year(work_countries(spark, data_dir))
 
 
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product: works per topic and year and the topic's share of that year's works with a topic."""
     return research.topic_trends(countable_works(spark, data_dir))
 
 
@@ -232,14 +244,17 @@ def _raw_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw air rows that make their release version fail: blank key, bad year, bad number."""
     return sus.validate_release_rows(_raw_releases(spark, data_dir))
 
 
 def release_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys carrying two different cleaned rows within one release version."""
     return sus.release_key_conflicts(_raw_releases(spark, data_dir))
 
 
 def land_air_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows of every accepted release version, cleaned, repeats collapsed."""
     return sus.land_air_release(_raw_releases(spark, data_dir))
 
 
@@ -254,28 +269,36 @@ load_air_release_history = air_release_history
 
 
 def release_history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release rows of a past version, rebuilt from the SCD2 history."""
     return as_of(air_release_history(spark, data_dir), AS_OF_RELEASE).select(*schemas.RELEASE_COLUMNS)
 
 
 def stage_air_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current release rows with ISO country code, tonnes and chemical/polymer flags."""
     return sus.stage_air_releases(air_release_history(spark, data_dir),
                                   read_country_codes(spark, data_dir))
 
 
 def chemical_sector_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product: chemical-sector facilities, CO2 and polymer NMVOC tonnes and withheld values per
+    country and year."""
     return sus.chemical_sector_by_country_year(stage_air_releases(spark, data_dir))
 
 
 def reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product: country-by-year grid of reporting facilities with a reported / not yet / left /
+    missing status."""
     return sus.reporting_coverage(stage_air_releases(spark, data_dir),
                                   read_reporting_exits(spark, data_dir))
 
 
 def air_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product: each closed history row with what replaced it, revised or withdrawn."""
     return sus.air_release_revisions(air_release_history(spark, data_dir))
 
 
 def research_vs_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product: chemical-sector country-years beside their polymer research output and shares."""
     return sus.research_vs_emissions(chemical_sector_by_country_year(spark, data_dir),
                                      works_by_country_year(spark, data_dir))
 
@@ -296,42 +319,52 @@ def models(spark: SparkSession, data_dir: str) -> Models:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values in every model that declares a unique key."""
     return checks.check_unique_keys(models(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts in every column a model requires to be filled."""
     return checks.check_not_null(models(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the allowed lists (works source, revision type, coverage status)."""
     return checks.check_accepted_values(models(spark, data_dir))
 
 
 def check_within_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product values outside their inclusive bounds."""
     return checks.check_within_range(models(spark, data_dir))
 
 
 def check_product_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, extra, mistyped and NULL-holding required columns of each product."""
     return checks.check_product_contracts(spark, models(spark, data_dir))
 
 
 def check_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years where topic trends do not count every countable work with a topic once."""
     return checks.check_topic_reconcile(models(spark, data_dir))
 
 
 def check_history_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release keys with two current rows, and history rows with an empty or reversed range."""
     return checks.check_history_invariants(models(spark, data_dir))
 
 
 def check_current_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted version, release rows against history rows current right after it."""
     return checks.check_current_count(models(spark, data_dir))
 
 
 def warn_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning: works dated in a year beyond the as-of year."""
     return checks.warn_future_years(models(spark, data_dir))
 
 
 def warn_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning: coverage cells where a reporting country reported nothing."""
     return checks.warn_reporting_gaps(models(spark, data_dir))
 
 
@@ -351,31 +384,38 @@ BASE_YEAR = LAST_YEAR - report.SHIFT_YEARS
 
 
 def works_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-xpac works in total, in the last complete year and ten years before it."""
     return report.works_overview(works(spark, data_dir), LAST_YEAR, BASE_YEAR)
 
 
 def release_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest release version and reporting year in the history."""
     return report.release_overview(air_release_history(spark, data_dir))
 
 
 def open_access_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly open-access share for the seed's countries and for all, 2010 to the last complete year."""
     return report.open_access_trend(works_by_country_year(spark, data_dir),
                                     read_country_codes(spark, data_dir), LAST_YEAR)
 
 
 def emissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly chemical and polymer CO2, polymer facilities and reporting countries."""
     return report.emissions_by_year(chemical_sector_by_country_year(spark, data_dir))
 
 
 def like_for_like_co2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chemical CO2 in 2019 against the latest year over countries with a value in both."""
     return report.like_for_like_co2(chemical_sector_by_country_year(spark, data_dir))
 
 
 def topic_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's share now against ten years earlier, small topics dropped, biggest gain first."""
     return report.topic_shift(topic_trends(spark, data_dir), BASE_YEAR, LAST_YEAR)
 
 
 def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to four headline values, each left out when its input is missing."""
     return report.headline_findings(works_overview(spark, data_dir),
                                     open_access_trend(spark, data_dir),
                                     topic_shift(spark, data_dir),
@@ -383,23 +423,28 @@ def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's missing and left coverage years as runs of consecutive years."""
     return report.year_spans(reporting_coverage(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country with a gap, its missing spans and its spans after leaving, by name."""
     return report.coverage_gaps(year_spans(spark, data_dir), read_country_codes(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight seed countries with most works last year, with their yearly series."""
     return report.top_countries(works_by_country_year(spark, data_dir),
                                 read_country_codes(spark, data_dir), LAST_YEAR)
 
 
 def latest_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Research-versus-emissions rows of the latest year, most works first, plot flag."""
     return report.latest_year_slice(research_vs_emissions(spark, data_dir))
 
 
 def coverage_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage grid with seed country names, by name and year."""
     return report.coverage_named(reporting_coverage(spark, data_dir),
                                  read_country_codes(spark, data_dir))
 
@@ -411,30 +456,36 @@ NOW = dt.datetime(2026, 10, 6, 12, 0, 0)
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest run of each watched pipeline prefix, classed never run, failed, stale or healthy."""
     return ops.run_health(read_table(spark, data_dir, "run_limits"),
                           read_table(spark, data_dir, "pipeline_runs"), NOW)
 
 
 def freshness_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of each data product's last write against its freshness target."""
     return ops.freshness_sla(read_table(spark, data_dir, "lineage_nodes"),
                              read_table(spark, data_dir, "table_writes"), NOW)
 
 
 def nearest_upstream_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each data product, the first products upstream on every lineage path."""
     return ops.nearest_upstream_products(read_table(spark, data_dir, "lineage_nodes"),
                                          read_table(spark, data_dir, "lineage_edges"))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catalogue row per data product: owner, target, tests, parents, upstream products, columns."""
     return ops.product_catalog(read_table(spark, data_dir, "lineage_nodes"),
                                read_table(spark, data_dir, "lineage_edges"))
 
 
 def find_latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's newest release folder by version."""
     return ops.find_latest_release(read_table(spark, data_dir, "release_folders"))
 
 
 def plan_pending_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source's newest release is above its recorded watermark."""
     snapshot = spark.read.schema(schemas.SNAPSHOT).parquet(f"{data_dir}/work_snapshot.parquet")
     return ops.plan_pending_releases(snapshot.select("partition_date"),
                                      read_table(spark, data_dir, "release_folders"),
