@@ -91,3 +91,23 @@ def test_invariants_and_current_counts(spark):
     got = {r.release_version: (r.release_rows, r.current_rows, r.passed)
            for r in current_counts(h, landed).collect()}
     assert got == {16: (4, 4, True), 17: (4, 4, True)}
+
+
+def test_release_loads_refuse_older_and_skip_applied(spark):
+    import tempfile
+
+    import pytest
+
+    from tidewater.plans.release_loads import history_version, load_release
+    from tidewater.sources.store import TableStore
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tw-store-"))
+    assert load_release(store, release(spark, V16), 16) is not None
+    assert load_release(store, release(spark, V17), 17) is not None
+    assert load_release(store, release(spark, V17), 17) is None
+    with pytest.raises(ValueError, match="older"):
+        load_release(store, release(spark, V16), 16)
+    assert history_version(store) == 17 and len(store.entries("air_releases")) == 2
+    got = sorted((r.facility_id, r.reporting_year, r.valid_from_version, r.valid_to_version)
+                 for r in store.read("air_releases", schemas.HISTORY).collect())
+    assert got == sorted((r.facility_id, r.reporting_year, r.valid_from_version, r.valid_to_version)
+                         for r in build(spark).collect())
