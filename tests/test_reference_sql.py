@@ -45,3 +45,18 @@ def test_job_matches_reference_sql(spark, tiny, duck, name):
     assert sorted(got, key=_key) == sorted(expected, key=_key)
 
 
+
+
+def test_jobs_match_reference_sql_on_odd_tables(spark, data_root):
+    """The same comparison over the small tables with NULLs, repeats and repeated keys."""
+    odd = f"{data_root}/odd"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+    mismatched = []
+    for name in sorted(SQL):
+        expected = sorted((_norm(r) for r in con.execute(SQL[name]).fetchall()), key=_key)
+        got = sorted((_norm(tuple(r)) for r in getattr(jobs, name)(spark, odd).collect()), key=_key)
+        if got != expected:
+            mismatched.append(name)
+    assert mismatched == []

@@ -59,11 +59,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
+# Load logs already read in this process, by store root.  A store has one
+# writer, and every commit made here extends its entry, so the log is read
+# from storage once per process.
+_LOGS: dict[str, list] = {}
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_cache: list | None = None
+
+    @property
+    def _log_cache(self) -> list | None:
+        return _LOGS.get(self.root)
+
+    @_log_cache.setter
+    def _log_cache(self, rows: list | None) -> None:
+        if rows is None:
+            _LOGS.pop(self.root, None)
+        else:
+            _LOGS[self.root] = rows
 
     @property
     def log_path(self) -> str:
