@@ -19,10 +19,12 @@ def nearest_marked_ancestors(edges: DataFrame, nodes: DataFrame, starts: DataFra
     What such a walk records is exactly the marked parents of the start and
     of every unmarked node reachable from it through unmarked nodes.  So the
     reachability among unmarked nodes is computed once for all starts by path
-    doubling (each round joins the closure with itself, so a chain of length
-    d needs about log2(d) rounds, and cycles simply stop adding pairs), and
-    one join then attaches the marked parents.  Each round is checkpointed to
-    the shared checkpoint folder.  Returns (start_id, name) pairs.
+    doubling: each round composes the pairs found in the previous round with
+    the closure so far, so a chain of length d needs about log2(d) rounds,
+    and the walk ends when a round finds no new pair (cycles simply stop
+    adding pairs).  One join then attaches the marked parents.  Each round is
+    checkpointed to the shared checkpoint folder.  Returns (start_id, name)
+    pairs.
     """
     known = nodes.select("node_id", "name", F.coalesce(F.col(marked), F.lit(False)).alias("_m"))
     links = (edges.select("child_id", "parent_id").distinct()
@@ -36,16 +38,24 @@ def nearest_marked_ancestors(edges: DataFrame, nodes: DataFrame, starts: DataFra
     first_marked = links.where(F.col("_pm")).select(F.col("child_id").alias("u"),
                                                     F.col("_pname").alias("name"))
     closure = step.distinct().checkpoint()
-    size = closure.count()
+    delta = closure
     for _ in range(max_rounds):
-        longer = (closure.alias("a").join(closure.alias("b"), F.col("a.v") == F.col("b.u"))
-                  .select(F.col("a.u").alias("u"), F.col("b.v").alias("v")))
-        grown = closure.unionByName(longer).distinct().checkpoint()
-        new_size = grown.count()
-        closure = grown
-        if new_size == size:
+        # Only paths that use a pair found last round can be new: the rest
+        # were composed in an earlier round (semi-naive doubling).
+        c = closure.select(F.col("u").alias("cu"), F.col("v").alias("cv"))
+        d = delta.select(F.col("u").alias("du"), F.col("v").alias("dv"))
+        forward = d.join(c, F.col("dv") == F.col("cu")).select(F.col("du").alias("u"),
+                                                               F.col("cv").alias("v"))
+        backward = c.join(d, F.col("cv") == F.col("du")).select(F.col("cu").alias("u"),
+                                                                F.col("dv").alias("v"))
+        known_pairs = closure.select(F.col("u").alias("ku"), F.col("v").alias("kv"))
+        delta = (forward.unionByName(backward).distinct()
+                 .join(known_pairs, (F.col("u") == F.col("ku")) & (F.col("v") == F.col("kv")),
+                       "left_anti")
+                 .checkpoint())
+        if delta.isEmpty():
             break
-        size = new_size
+        closure = closure.unionByName(delta).checkpoint()
     else:
         raise RuntimeError("lineage closure did not converge")
     start_ids = starts.select(F.col("node_id").alias("start_id")).distinct()
