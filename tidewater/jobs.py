@@ -664,10 +664,16 @@ def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("dataset") == F.lit(ops.RELEASE_DATASET)).collect()
     store = store_for(spark, data_dir, "weekly-release-run", PRODUCT_INPUTS + ["release_folders"])
     newest = int(latest[0].version) if latest else None
-    earlier = land_air_release(spark, data_dir)
-    if newest is not None:
-        earlier = earlier.where(F.col(sus.VERSION) < F.lit(newest))
-    history = rl.load_history(spark, store, earlier, f"{store.root}/landing")
+    if not store.entries(rl.HISTORY):
+        # The history loads commit one state per version, so the state before
+        # this week's release is the newest committed one below it.
+        air_release_history(spark, data_dir)
+        full = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS)
+        prior = [e for e in full.entries(rl.HISTORY)
+                 if newest is None or int(e.watermark) < newest]
+        if prior:
+            store.adopt(rl.HISTORY, prior[-1])
+    history = store.read(rl.HISTORY, schemas.HISTORY)
     stored = rl.history_version(store)
     steps = []
     if newest is None:
