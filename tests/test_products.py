@@ -102,3 +102,43 @@ def test_chemical_sector_sums_and_counts(spark):
             de.polymer_nmvoc_tonnes, de.confidential_values) == (2, 1, 3.0, 2.0, 0.5, 1)
     none = got[None]
     assert (none.chemical_facilities, none.chemical_co2_tonnes, none.polymer_co2_tonnes) == (1, None, None)
+
+
+def test_chemical_product_with_a_hot_country_matches_plain_sums(spark):
+    import random
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        country = "Germany" if i % 3 == 0 else rng.choice(["Czechia", "Serbia", "United Kingdom"])
+        pollutant = rng.choice([sus.CO2, sus.NMVOC, "Methane"])
+        activity = rng.choice([sus.POLYMER_ACTIVITY, "4(b)"])
+        kg = None if i % 17 == 0 else float(rng.randint(1, 10_000))
+        rows.append((f"F{i % 400}", 2000 + i % 5, f"{pollutant}#{i}" if pollutant == "Methane" else pollutant,
+                     country, "4", activity, kg))
+    # One row per key, as a release guarantees.
+    seen, unique = set(), []
+    for r in rows:
+        if (r[0], r[1], r[2]) not in seen:
+            seen.add((r[0], r[1], r[2]))
+            unique.append(r)
+    codes = spark.createDataFrame(CODES, schemas.COUNTRY_CODES)
+    got = {(r.country_code, r.reporting_year): r for r in
+           sus.chemical_sector_by_country_year(sus.stage_air_releases(history(spark, unique), codes)).collect()}
+    code = dict(CODES)
+    expected = {}
+    for f, y, p, c, _, a, kg in unique:
+        e = expected.setdefault((code[c], y), {"fac": set(), "poly": set(), "co2": None, "conf": 0})
+        e["fac"].add(f)
+        if a == sus.POLYMER_ACTIVITY:
+            e["poly"].add(f)
+        if p == sus.CO2 and kg is not None:
+            e["co2"] = (e["co2"] or 0.0) + kg / 1000.0
+        e["conf"] += kg is None
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        r = got[k]
+        assert (r.chemical_facilities, r.polymer_facilities, r.confidential_values) == \
+            (len(e["fac"]), len(e["poly"]), e["conf"])
+        assert (r.chemical_co2_tonnes is None) == (e["co2"] is None)
+        if e["co2"] is not None:
+            assert abs(r.chemical_co2_tonnes - e["co2"]) < 1e-6
