@@ -114,3 +114,27 @@ def test_nearest_upstream_matches_a_plain_walk(spark, data_root):
         edges = spark.read.parquet(f"{path}/lineage_edges.parquet")
         got = {r.node_id: r.upstream_products for r in ops.nearest_upstream_products(nodes, edges).collect()}
         assert got == _walk(nodes, edges)
+
+
+def test_run_health_with_a_hot_pipeline_matches_plain_newest(spark):
+    import random
+    rng = random.Random(3)
+    runs = []
+    for i in range(3000):
+        pipeline = "Hot-main" if i % 3 == 0 else rng.choice(["Hot-side", "Cold-a", "Cold-b", "Other"])
+        started = NOW - dt.timedelta(minutes=rng.randint(0, 60 * 24 * 30))
+        runs.append((pipeline, f"r{i:05d}", rng.choice(["SUCCEEDED", "FAILED", "RUNNING"]), started, None))
+    limits = [("Hot", 48), ("Cold-a", 1), ("Missing", 5)]
+    got = {r.prefix: (r.run_name, r.health) for r in ops.run_health(
+        spark.createDataFrame(limits, "prefix string, max_hours int"),
+        spark.createDataFrame(runs, RUNS), NOW).collect()}
+    for prefix, limit in limits:
+        mine = [r for r in runs if r[0].startswith(prefix)]
+        if not mine:
+            assert got[prefix] == (None, "never run")
+            continue
+        newest = max(mine, key=lambda r: (r[3], r[1]))
+        age = (NOW - newest[3]).total_seconds() / 3600
+        health = ("failed" if newest[2] == "FAILED" else
+                  "stale" if newest[2] != "RUNNING" and age > limit else "healthy")
+        assert got[prefix] == (newest[1], health)
