@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import checkpoint
@@ -109,8 +109,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def with_component(rows: DataFrame, node: str | Column, components: DataFrame, name: str = "component") -> DataFrame:
-    """``rows`` with the component of ``node``; a node without links is its own."""
-    joined = rows.withColumn("node", F.col(node) if isinstance(node, str) else node)
-    return (joined.join(components.withColumnRenamed("component", "linked"), "node", "left")
-            .withColumn(name, F.coalesce("linked", "node")).drop("node", "linked"))
+def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` of their ``node``; a node without links is its own."""
+    linked = components.select(F.col("node").alias(node), F.col("component").alias("linked"))
+    return rows.join(linked, node, "left").withColumn("component", F.coalesce("linked", node)).drop("linked")

@@ -21,9 +21,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def id_hash(column: str | Column) -> Column:
-    """CRC-32 of an id written as text: a fold that does not depend on row order."""
-    return F.crc32(F.col(column).cast("string").cast("binary") if isinstance(column, str) else column)
+def fold(doc_id: str, folds: int) -> Column:
+    """One of ``folds`` parts that an id belongs to, by the CRC-32 of its text; 0 for a null id."""
+    return F.coalesce(F.crc32(F.col(f"`{doc_id}`").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def labelled_sample(docs: DataFrame, label: str, per_label: int, doc_id: str, text: str) -> list[tuple[str, str]]:
+    """Text and label of about ``per_label`` documents of each label, chosen by a hash of their ids.
+
+    Only labels, which are few, and the sample reach the driver.
+    """
+    counts = {r[0]: r[1] for r in docs.groupBy(label).count().collect()}
+    if not counts:
+        return []
+    share = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, per_label / n)])[F.col(label)]
+    draw = F.pmod(F.xxhash64(F.lit("sample"), doc_id), F.lit(1 << 30)) / (1 << 30)
+    rows = docs.where(draw < share).select(doc_id, text, label).collect()
+    return [(r[1], r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1]))]
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str | None]]]:
@@ -40,6 +54,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, lis
         yield start, run
 
 
+def fresh_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, work: Callable[[list[str | None]], dict[str, list]], out: str,
               keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` beside what ``work`` returns for the texts, a few MB of text at a time.
@@ -49,8 +71,8 @@ def map_texts(df: DataFrame, work: Callable[[list[str | None]], dict[str, list]]
     """
     made = T._parse_datatype_string(out)
     # Own names inside, so that no column of the caller's can clash with another.
-    source = df.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)],
-                       F.col(f"`{text}`").cast("string").alias("text"))
+    at = keep.index(text) if text in keep else len(keep)
+    source = df.select(*[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate([*keep, text][:max(at + 1, len(keep))])])
     schema = T.StructType([T.StructField(f"k{i}", source.schema[i].dataType) for i in range(len(keep))]
                           + list(made.fields))
     names, kept = [f.name for f in made.fields], len(keep)
@@ -59,7 +81,7 @@ def map_texts(df: DataFrame, work: Callable[[list[str | None]], dict[str, list]]
         from pyspark.sql.pandas.types import to_arrow_schema
         target = to_arrow_schema(schema)
         for batch in batches:
-            for start, texts in slices(batch.column(kept)):
+            for start, texts in slices(batch.column(at)):
                 result = work(texts)
                 columns = [batch.column(i).slice(start, len(texts)) for i in range(kept)]
                 columns += [pa.array(result[n], type=target.field(n).type) for n in names]
