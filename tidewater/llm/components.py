@@ -22,7 +22,8 @@ def beside(df: DataFrame, side: DataFrame, keys: list[str], how: str = "inner")
     return df.join(F.broadcast(side) if side.count() <= BROADCAST_ROWS else side, keys, how)
 
 
-def tile_buckets(members: DataFrame, keys: list[str], member: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tile_buckets(members: DataFrame, keys: list[str], member: str, tile_rows: int = TILE_ROWS,
+                 counts: DataFrame | None = None) -> DataFrame:
     """Deal bucket members to tiles, so that every two members of a bucket meet in exactly one tile.
 
     A bucket of up to ``tile_rows`` members is one tile (0, 0).  A larger one is
@@ -30,9 +31,12 @@ def tile_buckets(members: DataFrame, keys: list[str], member: str, tile_rows: in
     for each two parts, so that no task ever holds a whole hot bucket.  Adds
     ``part`` and ``tile``; within a tile of two parts, pairs inside one part do
     not count.  Rows come out sorted by bucket and tile inside each partition.
+    ``counts`` may give the number ``n`` of members by bucket, where members are
+    costly to make twice.
     """
-    large = checkpoint(members.groupBy(*keys).agg(F.count("*").alias("n"))
-                       .where(F.col("n") > tile_rows)
+    if counts is None:
+        counts = members.groupBy(*keys).agg(F.count("*").alias("n"))
+    large = checkpoint(counts.where(F.col("n") > tile_rows)
                        .select(*keys, F.ceil(F.col("n") / tile_rows).cast("int").alias("parts")))
     dealt = beside(members, large, keys, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64(F.lit(7), member), "parts").cast("int"))

@@ -123,12 +123,14 @@ def repeated_starts(contexts: list[bytes], anchors: np.ndarray, groups: np.ndarr
 
 def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
     """``start`` and ``end`` (bytes) of runs of repeated passages in documents with ``doc_id`` and ``text``; runs overlap."""
-    runs = checkpoint(find_anchors(docs, passage))
-    distinct = runs.groupBy("gram", "digest").agg(F.count("*").alias("places"), F.min(
-        F.struct("doc_id", "first", "more", "anchor")).alias("example"))
-    distinct = checkpoint(distinct)
+    anchors = find_anchors(docs, passage)
+    # Most anchors occur once.  They are found twice rather than stored, and only those that repeat are kept.
+    often = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    runs = checkpoint(anchors.join(often, "gram"))
+    distinct = checkpoint(runs.groupBy("gram", "digest").agg(F.count("*").alias("places"), F.min(
+        F.struct("doc_id", "first", "more", "anchor")).alias("example")))
     # Equal runs repeat as a whole.  Others can only repeat in part if their anchor has several contexts.
-    several = distinct.groupBy("gram").agg(F.count("*").alias("contexts")).where("contexts > 1").select("gram")
+    several = distinct.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     wanted = (distinct.join(several, "gram").select("example.*", "gram", "digest", "places")
               .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "digest", "places", "first", "more", "anchor")).alias("wanted")))
     texts = docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
@@ -145,7 +147,7 @@ def repeated_spans(docs: DataFrame, passage: int = PASSAGE_BYTES) -> DataFrame:
 
     members = texts.select("text", "wanted").mapInArrow(
         contexts, "gram long, digest long, places long, more long, anchor long, context binary")
-    tiles = tile_buckets(members, ["gram"], "digest", TILE_ROWS)
+    tiles = tile_buckets(members, ["gram"], "digest", TILE_ROWS, several)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["gram", "tile"]):
