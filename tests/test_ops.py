@@ -21,7 +21,8 @@ def test_run_health_classes(spark):
         ("other", "r6", "FAILED", NOW, None)], RUNS)
     got = {r.prefix: (r.health, r.run_name) for r in ops.run_health(limits, runs, NOW).collect()}
     assert got["ok"] == ("healthy", "r1") and got["old"][0] == "stale" and got["long"][0] == "healthy"
-    assert got["bad"] == ("failed", "r4")  # equal start: the greater run name wins and got["none"] == ("never run", None)
+    assert got["bad"] == ("failed", "r4")  # equal start: the greater run name wins
+    assert got["none"] == ("never run", None)
 
 
 def test_freshness_states(spark):

@@ -67,24 +67,21 @@ def history(spark, rows):
 CODES = [("Germany", "DE"), ("Czechia", "CZ"), ("United Kingdom", "GB"), ("Serbia", "RS")]
 
 
-def test_reporting_coverage_golden(spark):
-    rows = [("D1", y, "CO2", "Germany", "4", "x", 1.0) for y in (2019, 2020, 2021)]
-    rows += [("D2", 2020, "CO2", "Germany", "4", "x", 1.0),
-             ("C1", 2019, "CO2", "Czechia", "4", "x", 1.0), ("C1", 2020, "CO2", "Czechia", "4", "x", 1.0),
-             ("G1", 2019, "CO2", "United Kingdom", "4", "x", 1.0),
-             ("S1", 2021, "CO2", "Serbia", "4", "x", 1.0),
-             ("X1", 2018, "CO2", "Atlantis", "4", "x", 1.0)]
-    codes = spark.createDataFrame(CODES, schemas.COUNTRY_CODES)
-    exits = spark.createDataFrame([("GB", 2019, "left")], schemas.REPORTING_EXITS)
-    staged = sus.stage_air_releases(history(spark, rows), codes)
-    got = {(r.country_code, r.reporting_year): (r.status, r.facilities)
-           for r in sus.reporting_coverage(staged, exits).collect()}
-    assert got == {
-        ("DE", 2019): ("reported", 1), ("DE", 2020): ("reported", 2), ("DE", 2021): ("reported", 1),
-        ("CZ", 2019): ("reported", 1), ("CZ", 2020): ("reported", 1), ("CZ", 2021): ("missing", 0),
-        ("GB", 2019): ("reported", 1), ("GB", 2020): ("left", 0), ("GB", 2021): ("left", 0),
-        ("RS", 2019): ("not yet reporting", 0), ("RS", 2020): ("not yet reporting", 0),
-        ("RS", 2021): ("reported", 1)}
+def test_reporting_coverage_states(spark):
+    # Serbia skips 2012, the United Kingdom leaves after 2011, Czechia starts in 2013; a row without code gives no cell.
+    reports = {"Serbia": {2011: ["s1", "s2"], 2013: ["s1"]}, "United Kingdom": {2011: ["g"]}, "Czechia": {2013: ["c", "d", "e"]},
+               "Germany": {2012: ["k"]}, "Nowhere": {2010: ["n"]}}
+    rows = [(f, y, p, c, "1", "x", 2.5) for c, years in reports.items() for y, fs in years.items() for f in fs
+            for p in ("CO", "NH3")]
+    exits = spark.createDataFrame([("GB", 2011, "withdrew")], schemas.REPORTING_EXITS)
+    staged = sus.stage_air_releases(history(spark, rows), spark.createDataFrame(CODES, schemas.COUNTRY_CODES))
+    got = {}
+    for r in sus.reporting_coverage(staged, exits).orderBy("reporting_year").collect():
+        got.setdefault(r.country_code, []).append((r.status, r.facilities))
+    assert got == {"RS": [("reported", 2), ("missing", 0), ("reported", 1)],
+                   "GB": [("reported", 1), ("left", 0), ("left", 0)],
+                   "CZ": [("not yet reporting", 0), ("not yet reporting", 0), ("reported", 3)],
+                   "DE": [("not yet reporting", 0), ("reported", 1), ("missing", 0)]}
 
 
 def test_chemical_sector_sums_and_counts(spark):

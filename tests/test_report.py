@@ -11,25 +11,25 @@ def codes(spark):
 
 
 def test_open_access_trend(spark):
-    rows = [("DE", 2025, 1000, 696), ("US", 2025, 1000, 330), ("DE", 2010, 1000, 229), ("US", 2010, 0, 0)]
+    rows = [("FR", 2025, 40, 10), ("CZ", 2025, 10, 10), ("BR", 2025, 50, 5), ("CZ", 2011, 8, 1), ("JP", 2011, 8, 5)]
     df = spark.createDataFrame(rows, WBCY)
     got = {r.year: (r.europe_share, r.world_share)
            for r in report.open_access_trend(df, codes(spark), 2025).collect()}
-    assert got[2025] == (0.696, 0.513)
-    assert got[2010] == (0.229, 0.229)
+    assert got[2025] == (0.4, 0.25)
+    assert got[2011] == (0.125, 0.375)
     empty = spark.createDataFrame([("US", 2012, 0, 0)], WBCY)
     assert report.open_access_trend(empty, codes(spark), 2025).first().europe_share is None
 
 
 def test_topic_shift_golden(spark):
-    rows = [("T1", "Composites", 2015, 10, 0.1114), ("T1", "Composites", 2025, 10, 0.1774),
-            ("T2", "Textiles", 2015, 10, 0.1687), ("T2", "Textiles", 2025, 10, 0.1028),
-            ("T3", "Recycling", 2025, 3, 0.03), ("T4", "Niche", 2015, 1, 0.001),
-            ("T4", "Niche", 2025, 1, 0.019), ("T5", "Edge", 2025, 2, 0.02)]
+    # A grows, B falls, C and D are new with shares at and above the limit, E is small in both years.
+    rows = [("A", "Wool", 2015, 4, 0.2), ("A", "Wool", 2025, 9, 0.45), ("B", "Paper", 2015, 9, 0.5),
+            ("B", "Paper", 2025, 4, 0.25), ("C", "Resin", 2025, 2, 0.02), ("D", "Foam", 2025, 5, 0.125),
+            ("E", "Cork", 2015, 1, 0.005), ("E", "Cork", 2025, 1, 0.01)]
     df = spark.createDataFrame(rows, "topic_id string, topic_name string, publication_year bigint, "
                                      "works bigint, share_of_year double")
     got = [(r.rank, r.topic_name) for r in report.topic_shift(df, 2015, 2025).collect()]
-    assert got == [(1, "Composites"), (2, "Recycling"), (3, "Edge"), (4, "Textiles")]
+    assert got == [(1, "Wool"), (2, "Foam"), (3, "Resin"), (4, "Paper")]
 
 
 def chemical(spark, rows):
@@ -38,12 +38,12 @@ def chemical(spark, rows):
 
 
 def test_like_for_like_golden(spark):
-    rows = [("DE", 2019, 20.0), ("DE", 2024, 15.0), ("FR", 2019, 10.0), ("FR", 2024, 9.0),
-            ("GB", 2019, 8.0), ("NL", 2019, 5.0), ("NL", 2024, None), ("PL", 2024, 0.0)]
+    # Only Czechia and France have a value in both years.
+    rows = [("CZ", 2019, 64.0), ("CZ", 2023, 48.0), ("FR", 2019, 16.0), ("FR", 2023, 52.0), ("DE", 2019, None),
+            ("DE", 2023, 7.0), ("NL", 2019, 3.0), ("GB", 2021, 5.0)]
     r = report.like_for_like_co2(chemical(spark, rows)).collect()
     assert len(r) == 1
-    assert (r[0].countries, r[0].before_tonnes, r[0].after_tonnes) == (2, 30.0, 24.0)
-    assert abs(r[0].change + 0.2) < 1e-12
+    assert (r[0].countries, r[0].before_tonnes, r[0].after_tonnes, r[0].change) == (2, 80.0, 100.0, 0.25)
     assert report.like_for_like_co2(chemical(spark, [("DE", 2019, 1.0)])).count() == 0
     assert report.like_for_like_co2(chemical(spark, [("DE", 2020, 1.0), ("DE", 2024, 2.0)])).count() == 0
 
@@ -65,23 +65,21 @@ def test_single_year_run(spark):
 
 
 def test_top_countries(spark):
-    rows = [("DE", 2025, 709, 0), ("FR", 2025, 969, 0), ("NL", 2025, 120, 0), ("DE", 2010, 5, 0),
+    rows = [("DE", 2025, 31, 0), ("FR", 2025, 57, 0), ("NL", 2025, 12, 0), ("DE", 2010, 5, 0),
             ("US", 2025, 5000, 0), ("CZ", 2011, 1, 0)]
     got = report.top_countries(spark.createDataFrame(rows, WBCY), codes(spark), 2025).collect()
     assert [r.name for r in got] == ["France", "Germany", "Netherlands", "Czechia"]
     assert got[3].last_year_works == 0
-    assert [(s.year, s.works) for s in got[1].series] == [(2010, 5), (2025, 709)]
+    assert [(s.year, s.works) for s in got[1].series] == [(2010, 5), (2025, 31)]
 
 
 def test_headline_findings_golden(spark):
-    overview = spark.createDataFrame([(1, 30126, 25385)], "works long, works_last_year long, works_base_year long")
-    oa = spark.createDataFrame([(2010, 0.229, 0.2), (2025, 0.696, 0.5)], "year long, europe_share double, world_share double")
-    shift = spark.createDataFrame([(1, "Composites", 0.066), (2, "Textiles", -0.07)],
-                                  "rank int, topic_name string, change double")
-    lfl = spark.createDataFrame([(-0.2,)], "change double")
+    overview = spark.createDataFrame([(1, 900, 1200)], "works long, works_last_year long, works_base_year long")
+    oa = spark.createDataFrame([(2010, 0.1, 0.2), (2025, 0.414, 0.5)], "year long, europe_share double, world_share double")
+    shift = spark.createDataFrame([(1, "Wool", 0.123), (2, "Paper", -0.25)], "rank int, topic_name string, change double")
+    lfl = spark.createDataFrame([(0.25,)], "change double")
     got = {r.finding: r.value for r in report.headline_findings(overview, oa, shift, lfl, 2025).collect()}
-    assert got == {"output_growth": "↑ 19%", "open_access": "70%", "rising_topic": "+6.6 pp",
-                   "like_for_like": "↓ 20%"}
+    assert got == {"output_growth": "↓ 25%", "open_access": "41%", "rising_topic": "+12.3 pp", "like_for_like": "↑ 25%"}
     none = report.headline_findings(overview.limit(0), oa.where("year = 2025"), shift.where("change < 0"),
                                     lfl.limit(0), 2025)
     assert none.count() == 0

@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater import __version__, schemas
+from tidewater import schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
 from tidewater.operators import merge as merge_ops
 from tidewater.operators.scd2 import as_of, current_rows
@@ -32,7 +31,7 @@ from tidewater.session import shared_root
 from tidewater.sources import export
 from tidewater.streaming import feed_stream
 from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
-from tidewater.sources.tables import (input_fingerprint, read_country_codes,
+from tidewater.sources.tables import (read_country_codes,
                                       read_reporting_exits, read_table, read_tombstones,
                                       scan_snapshot_range)
 
@@ -46,35 +45,15 @@ DELETIONS_AFTER = "2026-06-30"
 # The feed day merged by the single-day feed job.
 FEED_DAY = "2026-10-06"
 
-RESEARCH_INPUTS = ["work_snapshot", "api_records", "deleted_works"]
+def store_for(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    """The store of one load chain over one lake folder, under the shared checkpoint folder.
 
-
-_CODE_VERSION: list[str] = []
-
-
-def code_version() -> str:
-    """A digest of this package's source, so tables written by other code are never reused."""
-    if not _CODE_VERSION:
-        digest = hashlib.sha1(__version__.encode())
-        root = os.path.dirname(os.path.abspath(__file__))
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(f for f in files if f.endswith(".py")):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode() + fh.read())
-        _CODE_VERSION.append(digest.hexdigest()[:12])
-    return _CODE_VERSION[0]
-
-
-def store_for(spark: SparkSession, data_dir: str, name: str, inputs: list[str]) -> TableStore:
-    """The store of one load chain over one set of inputs.
-
-    Stores live under the shared checkpoint folder, keyed by the inputs, the
-    code version and an optional namespace (``spark.tidewater.namespace``),
-    which lets a run start from empty tables on purpose.
+    The setting ``spark.tidewater.namespace`` names a set of tables that stays:
+    every run continues from what earlier runs have loaded.  Without it each
+    Spark application starts from empty tables of its own.
     """
-    namespace = spark.conf.get("spark.tidewater.namespace", "") or ""
-    key = hashlib.sha1(f"{code_version()}|{namespace}|{name}|{input_fingerprint(data_dir, inputs)}"
-                       .encode()).hexdigest()[:16]
+    namespace = spark.conf.get("spark.tidewater.namespace", "") or spark.sparkContext.applicationId
+    key = hashlib.sha1(f"{namespace}|{name}|{data_dir.rstrip('/')}".encode()).hexdigest()[:16]
     return TableStore(spark, f"{shared_root(spark)}/tidewater/{name}-{key}")
 
 
@@ -82,7 +61,7 @@ def store_for(spark: SparkSession, data_dir: str, name: str, inputs: list[str])
 
 
 def _full_store(spark: SparkSession, data_dir: str) -> TableStore:
-    return store_for(spark, data_dir, "works", RESEARCH_INPUTS)
+    return store_for(spark, data_dir, "works")
 
 
 def _snapshot_entry(spark: SparkSession, data_dir: str):
@@ -99,10 +78,10 @@ def load_snapshot_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_entry(entry, schemas.WORKS)
 
 
-def works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current works table: the snapshot load, then every feed day in date order."""
-    store, _ = _snapshot_entry(spark, data_dir)
-    return wl.load_works_full(spark, data_dir, store, SNAPSHOT_RELEASE,
+def works(spark: SparkSession, data_dir: str, until: str = SNAPSHOT_RELEASE) -> DataFrame:
+    """The current works table: snapshot partitions up to ``until``, then every feed day in date order."""
+    store = _full_store(spark, data_dir)
+    return wl.load_works_full(spark, data_dir, store, until,
                               landing_base=f"{store.root}/landing")
 
 
@@ -112,7 +91,7 @@ load_works_full = works
 def load_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feed day merged into the snapshot-loaded works table."""
     full, entry = _snapshot_entry(spark, data_dir)
-    store = store_for(spark, data_dir, "feed-day", RESEARCH_INPUTS)
+    store = store_for(spark, data_dir, "feed-day")
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, entry)
     if not store.entries("landing"):
@@ -124,7 +103,7 @@ def load_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incremental_store(spark: SparkSession, data_dir: str, second: bool) -> TableStore:
-    store = store_for(spark, data_dir, "works-incremental", ["work_snapshot", "deleted_works"])
+    store = store_for(spark, data_dir, "works-incremental")
     if wl.snapshot_watermark(store) is None:
         wl.load_snapshot(spark, data_dir, store, FIRST_LOAD_UNTIL, after=wl.INITIAL_WATERMARK)
     if second:
@@ -190,13 +169,18 @@ def latest_change_per_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw feed records as the 21 flat landing columns, personal fields never parsed."""
-    return research.land_feed_records(read_table(spark, data_dir, "api_records"))
+    """Land the raw feed: one folder of JSON lines per fetch date, with 21 flat columns and no personal field.
+
+    Returns the landed rows.
+    """
+    landing = fresh_path(f"{store_for(spark, data_dir, 'feed-landing').root}/landing")
+    wl.land_feed(spark, read_table(spark, data_dir, "api_records"), landing)
+    return wl.read_landing(spark, landing)
 
 
 def type_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed feed rows typed into the change-set shape, source 'api', all in scope."""
-    return research.type_feed(land_feed_records(spark, data_dir))
+    return research.type_feed(research.land_feed_records(read_table(spark, data_dir, "api_records")))
 
 
 def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +218,6 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ air releases
 
-RELEASE_INPUTS = ["air_release_rows"]
 # The past release the as-of reconstruction returns.
 AS_OF_RELEASE = 16
 
@@ -244,8 +227,15 @@ def _raw_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw air rows that make their release version fail: blank key, bad year, bad number."""
-    return sus.validate_release_rows(_raw_releases(spark, data_dir))
+    """Put raw air rows that make their release version fail into quarantine, and return them.
+
+    They have a blank key, a bad year or a bad number.
+    """
+    raw = _raw_releases(spark, data_dir)
+    sus.require_columns(raw)
+    folder = fresh_path(f"{store_for(spark, data_dir, 'release-quarantine').root}/rows")
+    sus.validate_release_rows(raw).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def release_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,14 +244,16 @@ def release_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_air_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing rows of every accepted release version, cleaned, repeats collapsed."""
-    return sus.land_air_release(_raw_releases(spark, data_dir))
+    """Land every accepted release version as one gzip CSV file, cleaned, repeats collapsed; returns the rows."""
+    landing = fresh_path(f"{store_for(spark, data_dir, 'release-landing').root}/landing")
+    rl.write_landing(sus.land_air_release(_raw_releases(spark, data_dir)).checkpoint(), landing)
+    return rl.read_all_landing(spark, landing)
 
 
 def air_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SCD2 history after every accepted release, applied in version order."""
-    store = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS)
-    return rl.load_history(spark, store, land_air_release(spark, data_dir),
+    store = store_for(spark, data_dir, "air-releases")
+    return rl.load_history(spark, store, _raw_releases(spark, data_dir),
                            f"{store.root}/landing")
 
 
@@ -305,15 +297,12 @@ def research_vs_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- product build
 
-PRODUCT_INPUTS = RESEARCH_INPUTS + RELEASE_INPUTS + ["country_codes", "reporting_exits"]
-
-
 def models(spark: SparkSession, data_dir: str) -> Models:
     """Every model of the product build over the two loaded tables."""
     history = air_release_history(spark, data_dir)
-    landing = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS).latest("landing").path
+    releases = store_for(spark, data_dir, "air-releases")
     return Models(works=works(spark, data_dir), history=history,
-                  landed_releases=rl.read_all_landing(spark, landing),
+                  landed_releases=rl.landed_releases(spark, releases),
                   country_codes=read_country_codes(spark, data_dir),
                   reporting_exits=read_reporting_exits(spark, data_dir), as_of=AS_OF)
 
@@ -501,7 +490,7 @@ SAMPLE_ROWS = 3000
 
 def export_works_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of works, stamped with the export time, in one file sorted by id."""
-    store = store_for(spark, data_dir, "works-sample", RESEARCH_INPUTS)
+    store = store_for(spark, data_dir, "works-sample")
     if store.latest("sample") is None:
         stamp = now_stamp()
         sample = export.seeded_sample(works(spark, data_dir), "id", SAMPLE_SEED, SAMPLE_ROWS)
@@ -513,7 +502,7 @@ def export_works_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sector_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current chemical-sector release rows in one file sorted by key."""
-    store = store_for(spark, data_dir, "sector-slice", RELEASE_INPUTS)
+    store = store_for(spark, data_dir, "sector-slice")
     if store.latest("slice") is None:
         stamp = now_stamp()
         rows = (current_rows(air_release_history(spark, data_dir))
@@ -530,7 +519,7 @@ def compact_works_files(spark: SparkSession, data_dir: str) -> DataFrame:
     full = _full_store(spark, data_dir)
     works(spark, data_dir)
     source = full.latest(wl.WORKS)
-    store = store_for(spark, data_dir, "works-compact", RESEARCH_INPUTS)
+    store = store_for(spark, data_dir, "works-compact")
     done = store.latest(wl.WORKS)
     if done is None or done.watermark != source.path:
         stamp = now_stamp()
@@ -543,7 +532,7 @@ def compact_works_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_into_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot-loaded works table with every landed feed day streamed into it."""
     _, entry = _snapshot_entry(spark, data_dir)
-    store = store_for(spark, data_dir, "works-stream", RESEARCH_INPUTS)
+    store = store_for(spark, data_dir, "works-stream")
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, entry)
     if not store.entries("landing"):
@@ -560,7 +549,7 @@ def stream_feed_into_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, data_dir: str, m: Models, name: str) -> DataFrame:
-    store = store_for(spark, data_dir, name, PRODUCT_INPUTS)
+    store = store_for(spark, data_dir, name)
     return refresh.build_products(spark, m, store)
 
 
@@ -615,7 +604,7 @@ def daily_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     day = feed_entries[-1].watermark if feed_entries else FEED_DAY
     before = [e for e in full.entries(wl.WORKS) if e.seq < feed_entries[-1].seq][-1] \
         if feed_entries else full.latest(wl.WORKS)
-    store = store_for(spark, data_dir, "daily-run", PRODUCT_INPUTS)
+    store = store_for(spark, data_dir, "daily-run")
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, before)
     steps = []
@@ -636,8 +625,8 @@ def weekly_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The run starts from the works table of the earlier snapshot boundary.
     """
     _incremental_store(spark, data_dir, second=False)
-    first = store_for(spark, data_dir, "works-incremental", ["work_snapshot", "deleted_works"])
-    store = store_for(spark, data_dir, "weekly-snapshot-run", PRODUCT_INPUTS)
+    first = store_for(spark, data_dir, "works-incremental")
+    store = store_for(spark, data_dir, "weekly-snapshot-run")
     if not store.entries(wl.WORKS):
         store.adopt(wl.WORKS, [e for e in first.entries(wl.WORKS) if e.step == "snapshot"][0])
     release = (spark.read.schema(schemas.SNAPSHOT).parquet(f"{data_dir}/work_snapshot.parquet")
@@ -662,13 +651,13 @@ def weekly_release_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     latest = find_latest_release(spark, data_dir).where(
         F.col("dataset") == F.lit(ops.RELEASE_DATASET)).collect()
-    store = store_for(spark, data_dir, "weekly-release-run", PRODUCT_INPUTS + ["release_folders"])
+    store = store_for(spark, data_dir, "weekly-release-run")
     newest = int(latest[0].version) if latest else None
     if not store.entries(rl.HISTORY):
         # The history loads commit one state per version, so the state before
         # this week's release is the newest committed one below it.
         air_release_history(spark, data_dir)
-        full = store_for(spark, data_dir, "air-releases", RELEASE_INPUTS)
+        full = store_for(spark, data_dir, "air-releases")
         prior = [e for e in full.entries(rl.HISTORY)
                  if newest is None or int(e.watermark) < newest]
         if prior:

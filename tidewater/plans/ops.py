@@ -42,7 +42,7 @@ def run_health(limits: DataFrame, runs: DataFrame, now: dt.datetime) -> DataFram
     newest = runs.groupBy("pipeline").agg(F.max(run).alias("_r"))
     prefixes = newest.select(
         "pipeline", "_r",
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("pipeline")),
+        F.explode(F.transform(F.sequence(F.lit(0), F.length("pipeline")),
                               lambda n: F.substring(F.col("pipeline"), 1, n))).alias("prefix")
     ).distinct()
     matched = prefixes.join(limits.select("prefix"), "prefix", "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators.scd2 import FROM, TO, apply_release
+from tidewater.plans.sustainability import land_air_release
 from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
 
 HISTORY = "air_releases"
@@ -20,13 +21,13 @@ class ReleaseCheckFailed(RuntimeError):
 
 
 def write_landing(landed: DataFrame, landing_dir: str) -> dict[int, int]:
-    """One headed gzip CSV folder per version under a new folder; returns the row count per version.
+    """One headed gzip CSV file per version under a new folder; returns the row count per version.
 
     Only the nine landing columns are written.  Quotes are escaped by
     doubling so that text with commas, quotes or line breaks reads back
     whole.
     """
-    (landed.select(VERSION, *schemas.RELEASE_COLUMNS).write.mode("errorifexists")
+    (landed.select(VERSION, *schemas.RELEASE_COLUMNS).repartition(VERSION).write.mode("errorifexists")
      .option("header", True)
      .option("compression", "gzip").option("escape", '"')
      .partitionBy(VERSION).csv(landing_dir))
@@ -83,25 +84,40 @@ def load_release(store: TableStore, release: DataFrame, version: int,
     return store.write(HISTORY, out, "release", str(version), loaded_at, check=check)
 
 
-def load_history(spark: SparkSession, store: TableStore, landed: DataFrame,
-                 landing_base: str) -> DataFrame:
-    """Apply every accepted version above the stored one, in ascending order."""
-    marker = store.latest("landing")
-    if marker is None:
-        # Cleaning and validation run once: the landed rows are checkpointed,
-        # then written and counted from the checkpoint.
-        landing_dir = fresh_path(landing_base)
-        counts = write_landing(landed.checkpoint(), landing_dir)
-        versions = sorted(counts)
-        # The landing entry lists the accepted versions, so later runs need not recompute them.
-        store.append_log("landing", "land", ",".join(map(str, versions)), landing_dir,
-                         sum(counts.values()), now_stamp())
-        marker = store.latest("landing")
-    versions = [int(v) for v in (marker.watermark or "").split(",") if v]
-    for version in versions:
+def land_new_releases(spark: SparkSession, store: TableStore, raw: DataFrame, landing_base: str) -> None:
+    """Validate and land the release versions that this store has not seen, and log which were accepted."""
+    seen = {v for e in store.entries("seen_releases") for v in e.watermark.split(",")}
+    new = sorted(str(r[0]) for r in raw.select(VERSION).distinct().collect() if str(r[0]) not in seen)
+    if not new:
+        return
+    landing_dir = fresh_path(landing_base)
+    # Cleaning and validation run once: the landed rows are checkpointed, then written and counted.
+    counts = write_landing(land_air_release(raw.where(F.col(VERSION).cast("string").isin(new))).checkpoint(), landing_dir)
+    store.append_log("landing", "land", ",".join(map(str, sorted(counts))), landing_dir, sum(counts.values()), now_stamp())
+    store.append_log("seen_releases", "validate", ",".join(new), landing_dir, len(new), now_stamp())
+
+
+def landed_releases(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Every release row that this store has landed."""
+    landed = spark.createDataFrame([], schemas.struct((VERSION, schemas.I), *schemas.RELEASE_FIELDS))
+    for entry in store.entries("landing"):
+        if entry.rows:
+            landed = landed.unionByName(read_all_landing(spark, entry.path))
+    return landed
+
+
+def load_history(spark: SparkSession, store: TableStore, raw: DataFrame, landing_base: str) -> DataFrame:
+    """Apply every accepted version above the stored one, in ascending order.
+
+    ``raw`` holds the source's releases.  Versions are compared with the log on
+    every run, so only new ones are cleaned, landed and applied.
+    """
+    land_new_releases(spark, store, raw, landing_base)
+    landed = sorted((int(v), e.path) for e in store.entries("landing") for v in (e.watermark or "").split(",") if v)
+    for version, folder in landed:
         stored = history_version(store)
         if stored is None or version > stored:
-            load_release(store, read_landing(spark, marker.path, version), version)
+            load_release(store, read_landing(spark, folder, version), version)
     return store.read(HISTORY, schemas.HISTORY)
 
 

@@ -66,13 +66,17 @@ def iso_micros(text: Column) -> Column:
     A date-only value gets midnight; an explicit offset is converted to UTC;
     text that is not a timestamp gives NULL.
     """
-    return F.date_format(utc_timestamp(text), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    said = utc_timestamp(text).cast("string")  # date_format would go through the session's time zone
+    return F.concat(F.substring(said, 1, 10), F.lit("T"), F.substring(said, 12, 8), F.lit("."),
+                    F.rpad(F.substring(said, 21, 6), 6, "0"))
 
 
 def utc_timestamp(text: Column) -> Column:
     """ISO text as TIMESTAMP_NTZ in UTC, whatever the session time zone."""
-    has_offset = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
-    with_offset = F.convert_timezone(None, F.lit("UTC"), text.try_cast("timestamp"))
+    has_offset = text.rlike(r"[T ]\d{1,2}:.*(Z|[+-]\d{2}(:?\d{2})?)$")
+    micros = F.unix_micros(text.try_cast("timestamp"))
+    with_offset = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
     return F.when(has_offset, with_offset).otherwise(text.try_cast("timestamp_ntz"))
 
 

@@ -52,19 +52,4 @@ chemical AS (
     sum(CASE WHEN is_polymer_production AND pollutant = 'Non-methane volatile organic compounds (NMVOC)' THEN releases_tonnes END) AS polymer_nmvoc_tonnes,
     count(*) FILTER (WHERE releases_kg IS NULL) AS confidential_values
   FROM staged WHERE is_chemical_industry GROUP BY 1, 2
-),
-cov_rows AS (SELECT * FROM staged WHERE country_code IS NOT NULL),
-cov_years AS (SELECT DISTINCT reporting_year FROM cov_rows),
-cov_countries AS (SELECT country_code, min(reporting_year) AS first_year FROM cov_rows GROUP BY 1),
-cov_cells AS (SELECT country_code, reporting_year, count(DISTINCT facility_id) AS facilities FROM cov_rows GROUP BY 1, 2),
-coverage AS (
-  SELECT c.country_code, CAST(y.reporting_year AS BIGINT) AS reporting_year,
-    CAST(coalesce(x.facilities, 0) AS BIGINT) AS facilities,
-    CASE WHEN x.facilities IS NOT NULL THEN 'reported'
-         WHEN y.reporting_year < c.first_year THEN 'not yet reporting'
-         WHEN y.reporting_year > e.last_reporting_year THEN 'left'
-         ELSE 'missing' END AS status
-  FROM cov_countries c CROSS JOIN cov_years y
-  LEFT JOIN cov_cells x ON x.country_code = c.country_code AND x.reporting_year = y.reporting_year
-  LEFT JOIN reporting_exits e ON e.country_code = c.country_code
 )

@@ -35,6 +35,11 @@ def air_rows(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("TargetRelease") == F.lit(AIR))
 
 
+def parsed_year(text: F.Column) -> F.Column:
+    """A year as an integer; NULL if the text is none or out of range, which rejects its version."""
+    return F.when(is_integer(text), text.try_cast("int"))
+
+
 def validate_release_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that make their version fail: blank key, non-integer year, unparsable quantity."""
     rows = air_rows(raw).select(
@@ -47,7 +52,7 @@ def validate_release_rows(raw: DataFrame) -> DataFrame:
     blank_key = ((F.col("facility_id") == "") | (F.col("reporting_year") == "")
                  | (F.col("pollutant") == ""))
     problem = (F.when(blank_key, F.lit("blank key"))
-               .when(~is_integer(F.col("reporting_year")), F.lit("bad year"))
+               .when(parsed_year(F.col("reporting_year")).isNull(), F.lit("bad year"))
                .when((F.col("releases") != "") & ~is_number(F.col("releases")), F.lit("bad number")))
     return rows.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
@@ -58,7 +63,7 @@ def _cleaned_with_flag(raw: DataFrame) -> DataFrame:
     for raw_name, name in schemas.RELEASE_RENAMES.items():
         value = clean_text(raw_name)
         if name == "reporting_year":
-            value = F.when(is_integer(value), value.try_cast("int"))
+            value = parsed_year(value)
         elif name == "releases_kg":
             value = F.when(is_number(value), value.try_cast("double"))
         cols.append(value.alias(name))

@@ -98,7 +98,8 @@ def land_feed(spark: SparkSession, api_records: DataFrame, landing_dir: str,
     landed = land_feed_records(api_records)
     if fetch_date is not None:
         day = landed.where(F.col("fetch_date") == F.lit(fetch_date)).drop("fetch_date")
-        (day.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false")
+        # One file for the day, written by one task; scan and parsing stay parallel.
+        (day.repartition(1).write.mode("errorifexists").option("ignoreNullFields", "false")
          .json(f"{landing_dir}/fetch_date={fetch_date}"))
         return
     (landed.write.mode("errorifexists").option("ignoreNullFields", "false")
@@ -155,33 +156,40 @@ def feed_day_counts(landed: DataFrame) -> list[tuple[str, int]]:
             .orderBy("fetch_date").collect()]
 
 
+def land_new_days(spark: SparkSession, api_records: DataFrame, store: TableStore, landing_base: str) -> None:
+    """Land the fetch dates that no earlier landing of this store holds, in one job, and log them with their rows."""
+    known = {day for day, _, _ in landed_days(store)}
+    days = [d for d in feed_days(api_records) if d not in known]
+    if not days:
+        return
+    landing_dir = fresh_path(landing_base)
+    land_feed(spark, api_records.where(F.col("fetch_date").isin(days)), landing_dir)
+    counts = feed_day_counts(read_landing(spark, landing_dir))
+    store.append_log("landing", "land", ",".join(f"{d}={n}" for d, n in counts), landing_dir,
+                     sum(n for _, n in counts), now_stamp())
+
+
+def landed_days(store: TableStore) -> list[tuple[str, int, str]]:
+    """(fetch date, rows, landing folder) of every landed day, in date order."""
+    return sorted((day, int(rows), entry.path) for entry in store.entries("landing")
+                  for day, rows in (x.split("=") for x in (entry.watermark or "").split(",") if x))
+
+
 def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
                     until: str, landing_base: str) -> DataFrame:
-    """Snapshot load into an empty table, then every feed day in date order.
+    """Bring works up to date: snapshot partitions up to ``until``, then every feed day in date order.
 
-    Progress is read back from the load log, so after a stop the run resumes
-    at the first step that has no log row and ends in the same table.
+    What is due follows from comparing the inputs' partitions and fetch dates
+    with the load log on every run.  So an empty store gets a full load, a store
+    behind new data gets the new parts only, and a run after a stop resumes at
+    the first step without a log row.
     """
-    steps = [e for e in store.entries(WORKS)]
-    if not any(e.step == "snapshot" for e in steps):
-        load_snapshot(spark, data_dir, store, until, after=INITIAL_WATERMARK)
-    marker = store.latest("landing")
-    if marker is None:
-        landing_dir = fresh_path(landing_base)
-        land_feed(spark, read_table(spark, data_dir, "api_records"), landing_dir)
-        counts = feed_day_counts(read_landing(spark, landing_dir))
-        # The landing entry lists each day landed and its rows, so later runs
-        # need not list them and each day's merge knows its size.
-        store.append_log("landing", "land", ",".join(f"{d}={n}" for d, n in counts), landing_dir,
-                         sum(n for _, n in counts), now_stamp())
-        marker = store.latest("landing")
-    days = [tuple(x.split("=")) for x in (marker.watermark or "").split(",") if x]
+    load_snapshot(spark, data_dir, store, until)
+    land_new_days(spark, read_table(spark, data_dir, "api_records"), store, landing_base)
     done = {e.watermark for e in store.entries(WORKS) if e.step == "feed"}
-    pending = [(d, int(n)) for d, n in days if d not in done]
-    if pending:
-        landed = read_landing(spark, marker.path)
-        for day, rows in pending:
-            load_feed_day(spark, store, landed, day, day_rows=rows)
+    for day, rows, folder in landed_days(store):
+        if day not in done:
+            load_feed_day(spark, store, read_landing(spark, folder), day, day_rows=rows)
     return store.read(WORKS, schemas.WORKS)
 
 

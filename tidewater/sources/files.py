@@ -1,25 +1,16 @@
-"""Readers for the text formats the raw inputs arrive in: CSV lists, seeds and release archives.
+"""Readers for the text formats the raw inputs arrive in: CSV lists and seeds.
 
 Every reader passes a declared schema; none infers one.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import schemas
 
 TOMBSTONES = schemas.struct(("work_id", schemas.S), ("deleted_date", schemas.S))
-# Rows per Arrow batch when an archive member is streamed out.
-ARCHIVE_BATCH_ROWS = 20_000
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -39,55 +30,3 @@ def read_tombstones_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A small lookup seed with declared column types."""
     return read_csv(spark, path, schema)
-
-
-def read_release_archives(spark: SparkSession, path: str, member: str,
-                          columns: list[str] = schemas.RAW_RELEASE_COLUMNS) -> DataFrame:
-    """Raw release rows streamed out of one named CSV member of each zip archive under ``path``.
-
-    A zip member cannot be split, so each archive is one task: archives are
-    read in parallel with ``binaryFile``, and each task emits its member's
-    rows in bounded Arrow batches rather than one frame.  The result carries
-    the archive's path; repartition it before heavy work.  The executor code
-    is nested here so that it ships by value: executors need no copy of this
-    package to run it.
-    """
-    def member_rows(content: bytes, member: str, columns: list[str]) -> Iterator[list[list[str]]]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            names = [n for n in archive.namelist() if n == member or n.endswith("/" + member)]
-            if not names:
-                raise ValueError(f"archive has no member {member!r}")
-            with archive.open(names[0]) as raw:
-                # utf-8-sig drops a byte-order mark; newline='' lets csv read CRLF and quoted breaks.
-                reader = csv.DictReader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
-                missing = [c for c in columns if c not in (reader.fieldnames or [])]
-                if missing:
-                    raise ValueError(f"release lacks source columns: {', '.join(missing)}")
-                batch: list[list[str]] = []
-                for row in reader:
-                    batch.append([row[c] if row[c] is not None else "" for c in columns])
-                    if len(batch) >= ARCHIVE_BATCH_ROWS:
-                        yield batch
-                        batch = []
-                if batch:
-                    yield batch
-
-    out_schema = T.StructType([T.StructField("archive", T.StringType())]
-                              + [T.StructField(c, T.StringType()) for c in columns])
-
-    def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for archive_path, content in zip(frame["path"], frame["content"]):
-                for rows in member_rows(content, member, columns):
-                    batch = pd.DataFrame(rows, columns=columns)
-                    batch.insert(0, "archive", archive_path)
-                    yield batch
-
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-             .select("path", "content"))
-    return files.mapInPandas(unpack, out_schema)
-
-
-def release_version_from_archive(archive: str) -> F.Column:
-    """The release version in an archive path named like the release folders (``..._vNN_rNN``)."""
-    return F.regexp_extract(F.col(archive), r"_v(\d{2,3})_r\d{2}", 1).cast("int")

@@ -15,9 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Row
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 LOG_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -48,21 +46,21 @@ def stamp_literal(stamp: dt.datetime):
     return F.lit(stamp.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system of the path."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-    except Exception:
-        return True
+def committed_files(spark: SparkSession, path: str) -> list[str] | None:
+    """Names of the data files in a folder, through its own file system; None if there is no such folder.
+
+    Any other failure to list it is an error: a log that can't be read is not an empty log.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(folder):
+        return None
+    return sorted(f.getPath().getName() for f in system.listStatus(folder) if f.getPath().getName().startswith("part-"))
 
 
-# Load logs already read in this process, by store root.  A store has one
-# writer, and every commit made here extends its entry, so the log is read
-# from storage once per process.
-_LOGS: dict[str, list] = {}
+# Load logs already read in this process, by store root, with the files that they were read from.
+_LOGS: dict[str, tuple[list[str], list]] = {}
 
 
 class TableStore:
@@ -70,32 +68,17 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def _log_cache(self) -> list | None:
-        return _LOGS.get(self.root)
-
-    @_log_cache.setter
-    def _log_cache(self, rows: list | None) -> None:
-        if rows is None:
-            _LOGS.pop(self.root, None)
-        else:
-            _LOGS[self.root] = rows
-
     @property
     def log_path(self) -> str:
         return f"{self.root}/_load_log"
 
     def entries(self, table: str | None = None) -> list:
         """Logged loads in commit order (the log holds one small row per load)."""
-        if self._log_cache is None:
-            rows = []
-            if path_exists(self.spark, self.log_path):
-                try:
-                    rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-                except AnalysisException:
-                    rows = []
-            self._log_cache = sorted(rows, key=lambda r: (r.seq, r.loaded_at))
-        return [r for r in self._log_cache if table is None or r.table == table]
+        files = committed_files(self.spark, self.log_path) or []
+        if self.root not in _LOGS or _LOGS[self.root][0] != files:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect() if files else []
+            _LOGS[self.root] = files, sorted(rows, key=lambda r: (r.seq, r.loaded_at))
+        return [r for r in _LOGS[self.root][1] if table is None or r.table == table]
 
     def latest(self, table: str):
         found = self.entries(table)
@@ -147,5 +130,3 @@ class TableStore:
         row = (table, step, watermark, path, rows, loaded_at, seq)
         (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
-        # One writer per store: the committed row extends the cached log.
-        self._log_cache = self.entries() + [Row(**dict(zip(LOG_SCHEMA.names, row)))]

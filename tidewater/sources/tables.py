@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def input_fingerprint(data_dir: str, names: list[str]) -> str:
-    """A text that changes when any named input file changes (local paths only)."""
-    parts = [os.path.abspath(data_dir) if "://" not in data_dir else data_dir]
-    for name in names:
-        path = table_path(data_dir, name)
-        try:
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-        except OSError:
-            parts.append(f"{name}:?")
-    return "|".join(parts)
-
-
 def scan_snapshot_range(spark: SparkSession, data_dir: str, after: str, until: str) -> DataFrame:
     """Snapshot rows with ``after < partition_date <= until``, through the declared schema.
 
