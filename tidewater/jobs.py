@@ -147,6 +147,30 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
                             DELETIONS_AFTER)
 
 
+# What the first of the two runs of ``catch_up_works`` finds in the lake.
+EARLY_PARTITION, EARLY_FETCH = "2026-06-30", "2026-09-30"
+
+
+def catch_up_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A works table loaded in two runs; the second loads only the partitions and feed days that came since."""
+    store = store_for(spark, data_dir, "works-catch-up")
+    landing = f"{store.root}/landing"
+    wl.load_works_full(spark, data_dir, store, EARLY_PARTITION, landing, fetched_until=EARLY_FETCH)
+    newest = read_table(spark, data_dir, "work_snapshot").agg(F.max("partition_date")).collect()[0][0]
+    return wl.load_works_full(spark, data_dir, store, newest or EARLY_PARTITION, landing)
+
+
+def rebuild_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load works again from scratch, put the result in the place of the grown table, and list what that changes."""
+    old = catch_up_works(spark, data_dir)
+    store = store_for(spark, data_dir, "works-rebuild")
+    store.adopt(wl.WORKS, store_for(spark, data_dir, "works-catch-up").latest(wl.WORKS))
+    rebuilt = TableStore(spark, fresh_path(f"{store.root}/rebuilt"))
+    new = wl.load_works_full(spark, data_dir, rebuilt, SNAPSHOT_RELEASE, f"{rebuilt.root}/landing")
+    wl.replace_works(store, rebuilt)
+    return wl.version_changes(old, new)
+
+
 # --------------------------------------------------------------- works inflows
 
 
@@ -188,6 +212,11 @@ def recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.recent_window(works(spark, data_dir), AS_OF)
 
 
+def feed_window_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many works a feed window of each length would catch."""
+    return research.feed_window_options(works(spark, data_dir))
+
+
 # ------------------------------------------------------------ research products
 
 
@@ -216,6 +245,11 @@ def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.topic_trends(countable_works(spark, data_dir))
 
 
+def country_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works shared by each pair of countries per year, beside each country's own output."""
+    return research.country_partnerships(countable_works(spark, data_dir))
+
+
 # ------------------------------------------------------------ air releases
 
 # The past release the as-of reconstruction returns.
@@ -246,10 +280,22 @@ def release_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_air_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every accepted release version as one gzip CSV file, cleaned, repeats collapsed; returns the rows."""
     landing = fresh_path(f"{store_for(spark, data_dir, 'release-landing').root}/landing")
-    rl.write_landing(sus.land_air_release(_raw_releases(spark, data_dir)).checkpoint(), landing)
+    rl.land_releases(_raw_releases(spark, data_dir), landing)
     return rl.read_all_landing(spark, landing)
 
 
+def land_air_release_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every accepted release version and count the records of its landing file.
+
+    The log points at the newest landing, which replaces the files of an earlier one.
+    """
+    store = store_for(spark, data_dir, "release-landing-counts")
+    landing = fresh_path(f"{store.root}/landing")
+    counts = rl.land_releases(_raw_releases(spark, data_dir), landing)
+    store.append_log("landing", "land", ",".join(map(str, sorted(counts))), landing, sum(counts.values()), now_stamp())
+    return rl.landed_counts(spark, landing, sorted(counts))
+
+
 def air_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SCD2 history after every accepted release, applied in version order."""
     store = store_for(spark, data_dir, "air-releases")
@@ -289,6 +335,13 @@ def air_release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sus.air_release_revisions(air_release_history(spark, data_dir))
 
 
+def co2_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chemical-sector CO2 per country and year as each release stated it, to show restatements."""
+    history = air_release_history(spark, data_dir)
+    versions = [v for v, _ in rl.landed_versions(store_for(spark, data_dir, "air-releases"))]
+    return sus.co2_by_release(history, versions, read_country_codes(spark, data_dir))
+
+
 def research_vs_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product: chemical-sector country-years beside their polymer research output and shares."""
     return sus.research_vs_emissions(chemical_sector_by_country_year(spark, data_dir),
@@ -468,6 +521,18 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "lineage_edges"))
 
 
+def products_to_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data products that something they are built from has overtaken."""
+    return ops.products_to_rebuild(read_table(spark, data_dir, "lineage_nodes"),
+                                   read_table(spark, data_dir, "lineage_edges"),
+                                   read_table(spark, data_dir, "table_writes"))
+
+
+def run_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each pipeline began to fail, how often it failed and which run ended it."""
+    return ops.run_incidents(read_table(spark, data_dir, "pipeline_runs"))
+
+
 def find_latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's newest release folder by version."""
     return ops.find_latest_release(read_table(spark, data_dir, "release_folders"))
@@ -491,27 +556,23 @@ SAMPLE_ROWS = 3000
 def export_works_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible sample of works, stamped with the export time, in one file sorted by id."""
     store = store_for(spark, data_dir, "works-sample")
-    if store.latest("sample") is None:
-        stamp = now_stamp()
-        sample = export.seeded_sample(works(spark, data_dir), "id", SAMPLE_SEED, SAMPLE_ROWS)
-        sample = sample.withColumn("loaded_at", stamp_literal(stamp))
-        path = export.write_single_sorted(sample, f"{store.root}/sample-{stamp:%Y%m%dT%H%M%S%f}", ["id"])
-        store.append_log("sample", "export", SAMPLE_SEED, path, -1, stamp)
-    return spark.read.schema(schemas.WORKS).parquet(store.latest("sample").path)
+    stamp = now_stamp()
+    sample = export.seeded_sample(works(spark, data_dir), "id", SAMPLE_SEED, SAMPLE_ROWS)
+    sample = sample.withColumn("loaded_at", stamp_literal(stamp))
+    path = export.write_single_sorted(sample, fresh_path(f"{store.root}/sample"), ["id"])
+    store.append_log("sample", "export", SAMPLE_SEED, path, -1, stamp)
+    return spark.read.schema(schemas.WORKS).parquet(path)
 
 
 def export_sector_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current chemical-sector release rows in one file sorted by key."""
     store = store_for(spark, data_dir, "sector-slice")
-    if store.latest("slice") is None:
-        stamp = now_stamp()
-        rows = (current_rows(air_release_history(spark, data_dir))
-                .where(F.col("sector_code") == F.lit(sus.CHEMICAL_SECTOR))
-                .select(*schemas.RELEASE_COLUMNS))
-        path = export.write_single_sorted(rows, f"{store.root}/slice-{stamp:%Y%m%dT%H%M%S%f}",
-                                          schemas.RELEASE_KEY)
-        store.append_log("slice", "export", None, path, -1, stamp)
-    return spark.read.schema(schemas.RELEASE).parquet(store.latest("slice").path)
+    rows = (current_rows(air_release_history(spark, data_dir))
+            .where(F.col("sector_code") == F.lit(sus.CHEMICAL_SECTOR))
+            .select(*schemas.RELEASE_COLUMNS))
+    path = export.write_single_sorted(rows, fresh_path(f"{store.root}/slice"), schemas.RELEASE_KEY)
+    store.append_log("slice", "export", None, path, -1, now_stamp())
+    return spark.read.schema(schemas.RELEASE).parquet(path)
 
 
 def compact_works_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,3 +163,53 @@ def plan_pending_releases(snapshot: DataFrame, folders: DataFrame, writes: DataF
     due_air = F.col("_rv").isNotNull() & (F.col("_wv").isNull() | (F.col("_rv") > F.col("_wv")))
     return (works.select("source", "release", "watermark", due_works.alias("due"))
             .unionByName(air.select("source", "release", "watermark", due_air.alias("due"))))
+
+
+def run_incidents(runs: DataFrame) -> DataFrame:
+    """Stretches of failed runs per pipeline, each with the successful run that ended it.
+
+    A run belongs with the successes before it: the failures since the last
+    success and the success that follows them share that number.
+    """
+    failed, done = F.col("status").isin(FAILED_STATUSES), F.col("status") == "SUCCEEDED"
+    before = (Window.partitionBy("pipeline").orderBy("started_at", "run_name")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    run = F.struct("started_at", "run_name")
+    return (runs.where(failed | done).withColumn("_stretch", F.count_if(done).over(before))
+            .groupBy("pipeline", "_stretch")
+            .agg(F.min(F.when(failed, run)).alias("_first"), F.count_if(failed).alias("failed_runs"),
+                 F.max(F.when(done, run)).alias("_end"))
+            .where("failed_runs > 0")
+            .select("pipeline", F.col("_first.run_name").alias("first_run"), F.col("_first.started_at").alias("opened_at"),
+                    "failed_runs", F.col("_end.run_name").alias("closed_by"), F.col("_end.started_at").alias("closed_at")))
+
+
+def products_to_rebuild(nodes: DataFrame, edges: DataFrame, writes: DataFrame) -> DataFrame:
+    """Built products that are out of date: never written, older than an input, or built from one that is due.
+
+    Starting from the products due by themselves, each round adds the models
+    that read those of the round before.  So a cycle alone makes nothing due, and
+    the rounds are as many as the longest chain of products.
+    """
+    last = writes.groupBy("name").agg(F.max("written_at").alias("last_written_at"))
+    models = (nearest_upstream_products(nodes, edges)
+              .join(products_of(nodes).where(F.col("kind") == "model").select("node_id"), "node_id")
+              .join(last, "name", "left").checkpoint())
+    inputs = (models.select("node_id", "name", "last_written_at", F.explode("upstream_products").alias("input"))
+              .join(last.select(F.col("name").alias("input"), F.col("last_written_at").alias("input_written_at")),
+                    "input", "left").checkpoint())
+    newer = (inputs.where(F.col("input_written_at") > F.col("last_written_at"))
+             .groupBy("node_id").agg(F.array_sort(F.collect_set("input")).alias("newer_inputs")))
+    models = models.join(newer, "node_id", "left").checkpoint()
+    found = due = (models.where(F.col("last_written_at").isNull() | F.col("newer_inputs").isNotNull())
+                   .select("node_id", "name").checkpoint())
+    while not found.isEmpty():
+        found = (inputs.join(found.select(F.col("name").alias("input")), "input", "left_semi")
+                 .select("node_id", "name").distinct().join(due, "node_id", "left_anti").checkpoint())
+        due = due.unionByName(found).checkpoint()
+    due_inputs = (inputs.join(due.select(F.col("name").alias("input")), "input", "left_semi")
+                  .groupBy("node_id").agg(F.array_sort(F.collect_set("input")).alias("due_inputs")))
+    none = F.array().cast("array<string>")
+    return (models.join(due.select("node_id"), "node_id", "left_semi").join(due_inputs, "node_id", "left")
+            .select("node_id", "name", "last_written_at", F.coalesce("newer_inputs", none).alias("newer_inputs"),
+                    F.coalesce("due_inputs", none).alias("due_inputs")))

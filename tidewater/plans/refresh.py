@@ -45,8 +45,7 @@ def build_products(spark: SparkSession, m: Models, store: TableStore) -> DataFra
     failed = [r.check_name for r in summary if r.severity == "error" and not r.passed]
     stopped_by = ", ".join(failed) if failed else None
     if not failed:
-        for name, (path, rows) in written.items():
-            store.append_log(name, "build", None, path, rows, stamp)
+        store.commit([(name, "build", None, path, rows, stamp) for name, (path, rows) in written.items()])
     rows = [(name, rows, not failed, path if not failed else None, stopped_by)
             for name, (path, rows) in written.items()]
     return spark.createDataFrame(rows, BUILD_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators.scd2 import FROM, TO, apply_release
-from tidewater.plans.sustainability import land_air_release
+from tidewater.plans.sustainability import accepted_versions, clean_release_rows
 from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
 
 HISTORY = "air_releases"
@@ -20,6 +20,31 @@ class ReleaseCheckFailed(RuntimeError):
     pass
 
 
+def land_releases(raw: DataFrame, landing_dir: str) -> dict[int, int]:
+    """Land every accepted version of the raw releases, cleaned and without repeats; returns their row counts.
+
+    A rejected version gets no file.  One without a row released to air gets a
+    file with only the header, as it states that nothing is left.
+    """
+    accepted = accepted_versions(raw)
+    # The cleaned rows are checkpointed, as they are written and then counted.
+    rows = clean_release_rows(raw.where(F.col(VERSION).isin(accepted))).distinct().checkpoint()
+    counts = write_landing(rows, landing_dir)
+    for version in accepted:
+        if version not in counts:
+            counts[version] = 0
+            (raw.sparkSession.createDataFrame([], schemas.RELEASE).write.option("header", True)
+             .option("compression", "gzip").csv(f"{landing_dir}/{VERSION}={version}"))
+    return counts
+
+
+def landed_counts(spark: SparkSession, landing_dir: str, versions: list[int]) -> DataFrame:
+    """How many records the landing file of each version holds, as read back."""
+    counts = read_all_landing(spark, landing_dir).groupBy(VERSION).agg(F.count(F.lit(1)).alias("rows"))
+    return (spark.createDataFrame([(v,) for v in versions], f"{VERSION} int").join(counts, VERSION, "left")
+            .select(VERSION, F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+
+
 def write_landing(landed: DataFrame, landing_dir: str) -> dict[int, int]:
     """One headed gzip CSV file per version under a new folder; returns the row count per version.
 
@@ -69,15 +94,13 @@ def load_release(store: TableStore, release: DataFrame, version: int,
     if stored is not None and version == stored:
         return None
     loaded_at = loaded_at or now_stamp()
-    release_count = Observation(f"release_{version}")
     current_count = Observation(f"current_{version}")
-    rel = release.observe(release_count, F.count(F.lit(1)).alias("rows"))
-    history = apply_release(store.read(HISTORY, schemas.HISTORY), rel, version,
+    history = apply_release(store.read(HISTORY, schemas.HISTORY), release, version,
                             stamp_literal(loaded_at), schemas.RELEASE_KEY, schemas.RELEASE_TRACKED)
     out = history.observe(current_count, F.count_if(F.col(TO).isNull()).alias("rows"))
 
     def check() -> None:
-        want, got = release_count.get.get("rows", 0), current_count.get.get("rows", 0)
+        want, got = release.count(), current_count.get.get("rows", 0)
         if want != got:
             raise ReleaseCheckFailed(f"release {version}: {got} current rows, {want} in the release")
 
@@ -91,12 +114,16 @@ def land_new_releases(spark: SparkSession, store: TableStore, raw: DataFrame, la
     if not new:
         return
     landing_dir = fresh_path(landing_base)
-    # Cleaning and validation run once: the landed rows are checkpointed, then written and counted.
-    counts = write_landing(land_air_release(raw.where(F.col(VERSION).cast("string").isin(new))).checkpoint(), landing_dir)
+    counts = land_releases(raw.where(F.col(VERSION).cast("string").isin(new)), landing_dir)
     store.append_log("landing", "land", ",".join(map(str, sorted(counts))), landing_dir, sum(counts.values()), now_stamp())
     store.append_log("seen_releases", "validate", ",".join(new), landing_dir, len(new), now_stamp())
 
 
+def landed_versions(store: TableStore) -> list[tuple[int, str]]:
+    """Every accepted version that this store has landed, ascending, with its landing folder."""
+    return sorted((int(v), e.path) for e in store.entries("landing") for v in (e.watermark or "").split(",") if v)
+
+
 def landed_releases(spark: SparkSession, store: TableStore) -> DataFrame:
     """Every release row that this store has landed."""
     landed = spark.createDataFrame([], schemas.struct((VERSION, schemas.I), *schemas.RELEASE_FIELDS))
@@ -113,8 +140,7 @@ def load_history(spark: SparkSession, store: TableStore, raw: DataFrame, landing
     every run, so only new ones are cleaned, landed and applied.
     """
     land_new_releases(spark, store, raw, landing_base)
-    landed = sorted((int(v), e.path) for e in store.entries("landing") for v in (e.watermark or "").split(",") if v)
-    for version, folder in landed:
+    for version, folder in landed_versions(store):
         stored = history_version(store)
         if stored is None or version > stored:
             load_release(store, read_landing(spark, folder, version), version)

@@ -208,3 +208,37 @@ def topic_trends(countable: DataFrame) -> DataFrame:
     return per_topic.select(
         "topic_id", "topic_name", F.col("publication_year").cast("long").alias("publication_year"),
         "works", share4(F.col("works"), year_total).alias("share_of_year"))
+
+
+def country_partnerships(countable: DataFrame) -> DataFrame:
+    """Works that two countries share, per year and pair, beside all works of either country.
+
+    Pairs are made within each work's own short list of countries, and counted
+    before any shuffle.
+    """
+    codes = countable.select(F.col("publication_year").cast("long").alias("publication_year"),
+                             F.array_sort(F.array_distinct(F.array_compact("country_codes"))).alias("codes"))
+    pairs = F.flatten(F.transform("codes", lambda a, i: F.transform(
+        F.slice("codes", i + 2, F.size("codes")), lambda b: F.struct(a.alias("country_a"), b.alias("country_b")))))
+    shared = (codes.select("publication_year", F.explode(pairs).alias("_p"))
+              .groupBy("publication_year", "_p.country_a", "_p.country_b").agg(F.count(F.lit(1)).alias("shared_works")))
+    own = (codes.select("publication_year", F.explode("codes").alias("country"))
+           .groupBy("publication_year", "country").agg(F.count(F.lit(1)).alias("works")))
+    for side in ("a", "b"):
+        shared = shared.join(own.select("publication_year", F.col("country").alias(f"country_{side}"),
+                                        F.col("works").alias(f"works_{side}")), ["publication_year", f"country_{side}"])
+    return shared.select("publication_year", "country_a", "country_b", "shared_works", "works_a", "works_b")
+
+
+def feed_window_options(works: DataFrame) -> DataFrame:
+    """For each delay between a work's publication and its record: how many works a feed window that long catches.
+
+    A work recorded on or before its publication day has no delay.
+    """
+    delay = F.greatest(F.datediff(F.col("created_date").cast("date"), "publication_date"), F.lit(0))
+    counts = (works.where(F.col("created_date").isNotNull() & F.col("publication_date").isNotNull())
+              .groupBy(delay.alias("window_days")).agg(F.count(F.lit(1)).alias("works")))
+    # One row per day of delay is left, few enough for windows over all of them.
+    upto = Window.orderBy("window_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("caught_works", F.sum("works").over(upto))
+            .withColumn("caught_share", F.col("caught_works") / F.sum("works").over(Window.partitionBy())))

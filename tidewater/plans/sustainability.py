@@ -104,6 +104,13 @@ def rejected_versions(raw: DataFrame) -> DataFrame:
     return bad_rows.unionByName(conflicts).distinct()
 
 
+def accepted_versions(raw: DataFrame) -> list[int]:
+    """Release versions without a reason for rejection, ascending."""
+    require_columns(raw)
+    found = raw.select(VERSION).distinct().join(rejected_versions(raw), VERSION, "left_anti").collect()
+    return sorted(int(r[0]) for r in found)
+
+
 def land_air_release(raw: DataFrame) -> DataFrame:
     """Landing rows of every accepted version: cleaned, word-for-word repeats collapsed."""
     require_columns(raw)
@@ -212,3 +219,34 @@ def research_vs_emissions(emissions: DataFrame, research: DataFrame) -> DataFram
                     F.coalesce(F.col("_works"), F.lit(0)).cast("long").alias("polymer_works"),
                     "sdg_tagged_share", "open_access_share", "polymer_facilities",
                     "polymer_co2_tonnes", "chemical_facilities", "chemical_co2_tonnes"))
+
+
+def co2_by_release(history: DataFrame, versions: list[int], country_codes: DataFrame) -> DataFrame:
+    """Chemical-sector CO2 per country and year as each release states it, beside the release before.
+
+    ``versions`` are the accepted releases.  A history row counts in each release
+    that it is valid in, and in the one after that as the earlier figure.
+    ``changed_values`` counts facilities that came, went or changed their value.
+    """
+    def valid(version: int | None) -> F.Column:
+        if version is None:
+            return F.lit(False)
+        return (F.col("valid_from_version") <= version) & (
+            F.col("valid_to_version").isNull() | (F.col("valid_to_version") > version))
+
+    versions = sorted(versions) or [0]  # without a release the history is empty, and so is the result
+    places = F.array(*[F.struct(F.lit(v).cast("long").alias("release_version"), valid(v).alias("now"),
+                                valid(before).alias("before")) for v, before in zip(versions, [None, *versions])])
+    stated = (history.where((F.col("sector_code") == CHEMICAL_SECTOR) & (F.col("pollutant") == CO2))
+              .join(F.broadcast(country_codes.select("country_name", "country_code")), "country_name", "left")
+              .select("country_code", F.col("reporting_year").cast("long").alias("reporting_year"), "facility_id",
+                      "releases_kg", F.inline(places)).where(F.col("now") | F.col("before")))
+    group = ["release_version", "country_code", "reporting_year"]
+    facilities = stated.groupBy(*group, "facility_id").agg(
+        F.max(F.when(F.col("now"), F.col("releases_kg"))).alias("kg"),
+        F.max(F.when(F.col("before"), F.col("releases_kg"))).alias("kg_before"),
+        F.bool_or("now").alias("now"), F.bool_or("before").alias("before"))
+    changed = (F.col("now") != F.col("before")) | ~F.col("kg").eqNullSafe(F.col("kg_before"))
+    return facilities.groupBy(*group).agg(
+        (F.sum("kg") / 1000).alias("co2_tonnes"), (F.sum("kg_before") / 1000).alias("previous_tonnes"),
+        F.count_if(changed).alias("changed_values"))

@@ -176,16 +176,21 @@ def landed_days(store: TableStore) -> list[tuple[str, int, str]]:
 
 
 def load_works_full(spark: SparkSession, data_dir: str, store: TableStore,
-                    until: str, landing_base: str) -> DataFrame:
+                    until: str, landing_base: str, fetched_until: str | None = None) -> DataFrame:
     """Bring works up to date: snapshot partitions up to ``until``, then every feed day in date order.
 
+    ``fetched_until`` leaves later fetch dates for another run.
+
     What is due follows from comparing the inputs' partitions and fetch dates
     with the load log on every run.  So an empty store gets a full load, a store
     behind new data gets the new parts only, and a run after a stop resumes at
     the first step without a log row.
     """
     load_snapshot(spark, data_dir, store, until)
-    land_new_days(spark, read_table(spark, data_dir, "api_records"), store, landing_base)
+    feed = read_table(spark, data_dir, "api_records")
+    if fetched_until is not None:
+        feed = feed.where(F.col("fetch_date") <= fetched_until)
+    land_new_days(spark, feed, store, landing_base)
     done = {e.watermark for e in store.entries(WORKS) if e.step == "feed"}
     for day, rows, folder in landed_days(store):
         if day not in done:
@@ -224,3 +229,22 @@ def load_changes(store: TableStore) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def replace_works(store: TableStore, rebuilt: TableStore) -> None:
+    """Put a rebuilt works table, with its watermark and landed days, in the place of the store's own.
+
+    The rebuilt table is complete by then, and its whole log is taken over in one
+    commit; a stop before that leaves the old table in use.
+    """
+    store.commit([(e.table, e.step, e.watermark, e.path, e.rows, e.loaded_at) for e in rebuilt.entries()])
+
+
+def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Works that only one of two tables has, or that have another ``updated_date`` in each."""
+    sides = [table.select("id", F.col("updated_date").alias(f"{name}_updated_date"), F.lit(True).alias(name))
+             for name, table in (("old", old), ("new", new))]
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped")
+              .when(~F.col("old_updated_date").eqNullSafe(F.col("new_updated_date")), "changed"))
+    return (sides[0].join(sides[1], "id", "full").withColumn("change", change).where("change is not null")
+            .select("id", "change", "old_updated_date", "new_updated_date"))

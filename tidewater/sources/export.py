@@ -26,22 +26,18 @@ def seeded_sample(df: DataFrame, key: str, seed: str, rows: int) -> DataFrame:
 def write_single_sorted(df: DataFrame, path: str, sort_by: list[Column | str]) -> str:
     """Write one Parquet file sorted by ``sort_by``.
 
-    The sort is a parallel range sort; only the final, already ordered
-    partitions are concatenated into the one file.
+    One task sorts and writes, as one file asks for; it is meant for samples
+    and slices.
     """
     df.orderBy(*sort_by).coalesce(1).write.mode("errorifexists").parquet(path)
     return path
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int | None:
+def folder_bytes(spark: SparkSession, path: str) -> int:
     """Bytes under a folder, from the file system's summary (no data read)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(hpath).getLength())
-    except Exception:
-        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
 
 
 def compact(spark: SparkSession, source_path: str, target_path: str, schema,
@@ -54,18 +50,7 @@ def compact(spark: SparkSession, source_path: str, target_path: str, schema,
     """
     if target_path.rstrip("/") == source_path.rstrip("/"):
         raise ValueError("compaction must write to a new location")
-    size = folder_bytes(spark, source_path)
-    files = max(1, math.ceil(size / target_bytes)) if size else 1
+    files = max(1, math.ceil(folder_bytes(spark, source_path) / target_bytes))
     (spark.read.schema(schema).parquet(source_path).repartition(files)
      .write.mode("errorifexists").parquet(target_path))
     return target_path
-
-
-def file_count(spark: SparkSession, path: str) -> int | None:
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return sum(1 for s in fs.listStatus(hpath) if s.getPath().getName().endswith(".parquet"))
-    except Exception:
-        return None

@@ -126,7 +126,11 @@ class TableStore:
 
     def append_log(self, table: str, step: str, watermark: str | None, path: str,
                    rows: int, loaded_at: dt.datetime) -> None:
+        self.commit([(table, step, watermark, path, rows, loaded_at)])
+
+    def commit(self, loads: list[tuple]) -> None:
+        """Log several loads at once; they are one file, so a reader sees all of them or none."""
         seq = len(self.entries()) + 1
-        row = (table, step, watermark, path, rows, loaded_at, seq)
-        (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+        rows = [(*load, seq + i) for i, load in enumerate(loads)]
+        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))
