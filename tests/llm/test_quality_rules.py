@@ -23,8 +23,7 @@ def plain(text):
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(inside), failed
 
 
-def prose(rng, words):
-    letters = "eeeeeetttttaaaaooooiiinnnsssrrrhhhllddcumwfgypbvk"
+def prose(rng, words, letters="eeeeeetttttaaaaooooiiinnnsssrrrhhhllddcumwfgypbvk"):
     known = ["".join(rng.choices(letters, k=rng.choice([2, 3, 4, 5, 6, 8]))) for _ in range(3000)]
     return " ".join(known[int(3000 ** rng.random()) - 1] for _ in range(words))
 
@@ -54,3 +53,15 @@ def test_compression_rejects_filler_and_noise_but_not_prose(spark, documents):
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(len(good)))
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_scripts_of_several_bytes_a_letter_are_judged_as_latin_ones():
+    rng = random.Random(5)
+    # Made-up words in Devanagari, Tamil, Georgian and Cyrillic.
+    for letters in ("ाााााकककरररेेेेनननसससतततहहिििमममीीलदपवयजोगबुचटथभधशखषड", "க்க்க்த்த்த்பபமமாாிிிுுுரரலலவவனனளைைேெொயநசட",
+                    "აააააააიიიიიეეეერრრსსსმმმდდნნლლბბვვოოთგკშხცუტქფყჩზპჭწძღჯჟ", "ооооооеееееааааиииинннтттсссрррввлллккммддпуяыьгзбчйхжшюцщэф"):
+        good = [prose(rng, n, letters) for n in (100, 300, 1000, 5000, 30000)]
+        words = prose(rng, 60, letters).split()
+        filler = [" ".join(w for w in words[:n] for _ in range(7)) for n in (20, 60)]
+        assert quality_rules.measure(good)["in_band"] == [True] * len(good)
+        assert quality_rules.measure(filler)["in_band"] == [False] * len(filler)

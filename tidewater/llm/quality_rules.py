@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import zstandard
@@ -24,10 +26,34 @@ BANDS = [(0, 0.0, 1.9), (200, 1.1, 2.2), (500, 1.25, 2.4), (1000, 1.4, 2.6), (20
          (16000, 1.6, 3.6), (128000, 1.6, 4.2)]
 
 
-def in_band(size: int, ratio: float, bands: list[tuple[int, float, float]] = BANDS) -> bool:
-    """Whether a text of ``size`` bytes compresses as running text of that size does."""
-    _, least, most = max(b for b in bands if b[0] <= size)
-    return least <= ratio <= most
+#: Letters that take two to four bytes in UTF-8 though their alphabets are as small as the Latin one.
+LETTERS = re.compile("[\u0370-\u1fff\u2c00-\u2dff\ua4d0-\uabff\U00010000-\U00011fff\U0001e000-\U0001efff]")
+LETTER_RANGES = [(0x370, 0x2000), (0x2C00, 0x2E00), (0xA4D0, 0xAC00), (0x10000, 0x12000), (0x1E000, 0x1F000)]
+
+
+def one_byte_letters(data: bytes) -> bytes:
+    """UTF-8 text with one byte for each of ``LETTERS``, so that it compresses as Latin text does; the rest stays."""
+    text = "" if data.isascii() else data.decode("utf-8", "ignore")
+    if not LETTERS.search(text):
+        return data
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").copy()
+    letters = np.any([(codes >= a) & (codes < b) for a, b in LETTER_RANGES], axis=0)
+    codes[letters] = 0xDC80 + (codes[letters] & 0x7F)  # surrogates that stand for single bytes
+    return codes.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogateescape")
+
+
+def in_band(data: bytes, ratio: float, packer: zstandard.ZstdCompressor, bands: list = BANDS) -> bool:
+    """Whether ``data``, of this compression ratio, compresses as running text of its size does.
+
+    Bytes that all letters of a script share compress away, which would look
+    like repetition; the upper limit is therefore for ``one_byte_letters``.
+    """
+    if ratio < max(b for b in bands if b[0] <= len(data))[1]:
+        return False
+    short = one_byte_letters(data)
+    if short is not data:
+        ratio = len(short) / len(packer.compress(short))
+    return ratio <= max(b for b in bands if b[0] <= len(short))[2]
 
 
 def compression(data: bytes, packer: zstandard.ZstdCompressor, bands: list = BANDS) -> tuple[float, int, int, bool]:
@@ -40,13 +66,14 @@ def compression(data: bytes, packer: zstandard.ZstdCompressor, bands: list = BAN
     if not data:
         return 0.0, 0, 0, False
     ratio = len(data) / len(packer.compress(data))
+    whole = in_band(data, ratio, packer, bands)
     cuts = list(range(0, max(1, len(data) - CHUNK_BYTES // 2), CHUNK_BYTES)) + [len(data)]
     if len(cuts) == 2:
-        outside = int(not in_band(len(data), ratio, bands))
+        outside = int(not whole)
     else:
-        outside = sum(not in_band(b - a, (b - a) / len(packer.compress(data[a:b])), bands)
-                      for a, b in zip(cuts, cuts[1:]))
-    return ratio, len(cuts) - 1, outside, in_band(len(data), ratio, bands) and 2 * outside <= len(cuts) - 1
+        chunks = [data[a:b] for a, b in zip(cuts, cuts[1:])]
+        outside = sum(not in_band(c, len(c) / len(packer.compress(c)), packer, bands) for c in chunks)
+    return ratio, len(cuts) - 1, outside, whole and 2 * outside <= len(cuts) - 1
 
 
 def repeated_window_words(words: list[bytes], sizes: np.ndarray, window: int = WINDOW_WORDS) -> np.ndarray:
