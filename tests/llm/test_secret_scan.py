@@ -51,6 +51,25 @@ def test_structure_decides():
     assert kinds(TOKEN[:-4]) == [] and kinds("A" * 30 + "." + "B" * 30 + "." + "C" * 43) == []
 
 
+def test_keys_in_configuration_files():
+    for data in (PKCS1, PKCS8, OPENSSH):
+        lines = [base64.b64encode(data).decode()[i:i + 64] for i in range(0, 4 * len(data), 64)]
+        lines = [x for x in lines if x]
+        pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+        for gap in ("\n", "\r\n", "\n    ", " \n\t", r"\n", r"\r\n", r"\\n"):
+            text = "key: |" + gap + pem.replace("\n", gap) + "next: 1"
+            assert mask(text) == text.replace(gap.join(lines), "[secret]")
+            text = "some_name_of_many_letters" + gap + gap.join(lines) + gap + "word" + gap + "word" + gap + "word, more"
+            if not lines[-1].endswith("="):
+                assert mask(text) == text.replace(gap.join(lines), "[secret]")
+        whole = base64.b64encode(pem.encode()).decode()
+        assert mask(f"data:\n  tls.key: {whole}\n  tls.crt: x") == "data:\n  tls.key: [secret]\n  tls.crt: x"
+        wrapped = "\n    ".join(whole[i:i + 76] for i in range(0, len(whole), 76))
+        assert mask(f"tls.key: |\n    {wrapped}\nb: x") == "tls.key: |\n    [secret]\nb: x"
+    public = base64.b64encode(b"-----BEGIN CERTIFICATE-----\n" + base64.encodebytes(bytes(300)) + b"-----END CERTIFICATE-----\n")
+    assert kinds(public.decode()) == []
+
+
 def test_masking_keeps_all_else(spark, documents):
     docs = documents([None, "", f"a {TOKEN} b secret=0123456789abcdef! c", "plain é text"]).selectExpr("*", "1 as masked")
     rows = mask_secrets(docs).orderBy("doc_id").collect()

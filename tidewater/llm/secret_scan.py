@@ -23,14 +23,20 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_LENGTH = 12
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 or hex, also wrapped over lines; and three dotted parts of a signed token.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{24,}(?:\r?\n[A-Za-z0-9+/]{2,})*={0,2}")
+#: Where a line of base64 or hex starts; the letter of a written ``\n``, ``\r`` or ``\t`` before it is no part of it.
+ENCODED = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{24,}")
+#: A line break inside wrapped data, real or written as ``\n`` or ``\r\n``, with the indentation around it.
+BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]+(?:{BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
 SIGNED = re.compile(r"([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
 #: Signature lengths in bytes that a token's ``alg`` allows; RSA signatures have the length of their key.
 SIGNATURE_BYTES = {"HS256": [32], "HS384": [48], "HS512": [64], "ES256": [64], "ES384": [96], "ES512": [132],
                    "EdDSA": [64, 114]} | {f"{k}{n}": [128, 256, 384, 512, 1024] for k in ("RS", "PS")
                                          for n in (256, 384, 512)}
 OPENSSH = b"openssh-key-v1\0"
+PEM = b"-----BEGIN "
+#: Least length of an encoded key in characters.
+KEY_CHARS = 64
 
 
 def decode(text: str) -> bytes | None:
@@ -64,16 +70,25 @@ def elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
-def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: PKCS#1, PKCS#8, SEC 1 or OpenSSH, with all nested lengths in order."""
+def own_size(data: bytes) -> int | None:
+    """How many bytes a key at the start of ``data`` has by its own lengths, or None if they lead past the end."""
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for skip in (0, 0, 0, 4, 0):  # cipher, key derivation, its options; after a count, public and private part
             at += skip
             if at + 4 > len(data):
-                return False
+                return None
             at += 4 + struct.unpack(">I", data[at:at + 4])[0]
-        return at == len(data)
+    else:
+        more = data[1] & 0x7F if data[1] & 0x80 else 0
+        at = 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
+    return at if at <= len(data) else None
+
+
+def is_private_key(data: bytes) -> bool:
+    """Whether bytes are a private key: PKCS#1, PKCS#8, SEC 1 or OpenSSH, with all nested lengths in order."""
+    if data.startswith(OPENSSH):
+        return own_size(data) == len(data)
     if data[:1] != b"\x30":
         return False
     outer = elements(data)
@@ -91,13 +106,61 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 9 and tags[:9] == [0x02] * 9 and len(parts[1][1]) >= 32  # PKCS#1: version and eight numbers
 
 
-def key_end(candidate: re.Match) -> int | None:
-    """Where a private key that starts a wrapped candidate ends; a word on the next line may have been taken with it."""
-    text = candidate[0]
-    for end in dict.fromkeys((len(text), text.rfind("\n"), text.find("\n"))):
-        if end >= 64 and is_private_key(decode(text[:end]) or b""):
-            return candidate.start() + end
-    return None
+def starts_key(data: bytes) -> bool:
+    """Whether the first bytes are those of a private key, or of a PEM text, which may hold one."""
+    if data[:1] == b"\x30" and len(data) > 8:
+        return data[2 + (data[1] & 0x7F if data[1] & 0x80 else 0):][:1] == b"\x02"  # all kinds begin with a number
+    return data.startswith((OPENSSH[:12], PEM))
+
+
+def key_end(text: str, start: int) -> int | None:
+    """Where a private key ends whose encoded form starts at ``start``, or None if there is none.
+
+    The key's own lengths tell its end, as words on the lines after it look like
+    more of it.  A PEM text that is encoded once more counts as a whole if it
+    holds a private key.
+    """
+    # First characters of a key in base64 (M, b), of a PEM text in base64 (L) and of a key in hex (3, 6).
+    if text[start] not in "MbL36" or not starts_key(decode(text[start:start + 24]) or b""):
+        return None
+    wrapped = WRAPPED.match(text, start)[0]
+    plain = BREAK.sub("", wrapped).rstrip("=")
+    if plain[0] in "36":
+        plain, bits = re.match(r"(?:[0-9A-Fa-f]{2})+", plain)[0], 4
+        data = bytes.fromhex(plain)
+    else:
+        data, bits = decode(plain[:-1] if len(plain) % 4 == 1 else plain) or b"", 6
+    if data.startswith(PEM):
+        size = data.rfind(b"-----") + 5
+        if not any(kind == "key" for kind, _, _ in find_keys(data[:size].decode("latin-1"))):
+            return None
+    else:
+        size = own_size(data) if data else None
+        if size is None or not is_private_key(data[:size]):
+            return None
+    end = -(-size * 8 // bits)
+    if end < KEY_CHARS:
+        return None
+    for line_end in BREAK.finditer(wrapped):
+        if line_end.start() >= end:
+            break
+        end += len(line_end[0])
+    if data.startswith(PEM):  # the line may go on with the PEM text's last line break
+        end += len(re.match(r"[A-Za-z0-9+/_-]*", wrapped[end:])[0])
+    rest = wrapped[end:]
+    if rest.strip("=") and not BREAK.match(rest):
+        return None
+    return start + end + (0 if rest.strip("=") else len(rest))
+
+
+def find_keys(text: str) -> list[tuple[str, int, int]]:
+    """Encoded private keys of a text, as (kind, start, end)."""
+    found, at = [], 0
+    for line in ENCODED.finditer(text):
+        if line.start() >= at and (end := key_end(text, line.start())):
+            found.append(("key", line.start(), end))
+            at = end
+    return found
 
 
 def is_signed_token(head: str, body: str, signature: str) -> bool:
@@ -122,7 +185,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LENGTH]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("key", m.start(), end) for m in ENCODED.finditer(text) if (end := key_end(m))]
+    found += find_keys(text)
     if "." in text:
         found += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(*m.groups())]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
