@@ -15,12 +15,12 @@ def vocabulary():
 
 
 def test_every_token_has_one_place(spark, documents, vocabulary):
-    texts = [None, "", "a", "<|endoftext|> x", "  two\n\n spaces 　\u0085\x1c end  ", "naïve 🙂 l'été 12½ don't",
+    texts = [None, "", "a", "<|endoftext|> x", "a<|endoftext|>b", " " * 1_000_000 + "x", "\n" * 1_000_000,
+             "  two\n\n spaces 　\u0085\x1c end  ", "naïve 🙂 l'été 12½ don't",
              "​x y\t\tz", "word " * 5000, "ab cd" * 1023] + ["some words here " * k for k in range(1, 60)]
     docs = documents(texts).selectExpr("*", "1 as length", "2 as piece")
     rows = packing.pack_documents(docs, vocabulary).collect()
     plain = Tokenizer.from_file(vocabulary)
-    plain.encode_special_tokens = True
     sequences, pieces = defaultdict(list), defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidewater.llm.components import whole_groups
 from tidewater.llm.texts import checkpoint, map_texts
@@ -28,11 +30,17 @@ GROUP_PIECES = 32768
 REPACK_ROUNDS = 8
 #: How byte-level BPE vocabularies of this kind cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of white space in a row from which on tiktoken is not used: it fails at about a million.
+LONG_SPACE = 100_000
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a ``tokenizers`` JSON text, run by tiktoken, which gives equal ids several times faster.
+def load_tokenizer(vocabulary: str) -> Callable[[str], list[int]]:
+    """Gives the ids that ``tokenizers`` gives with the byte-level BPE of its JSON text, without those it would add.
+
+    Most texts are encoded by tiktoken, which gives equal ids several times
+    faster.  Texts that hold an added token of the JSON, such as an end mark, or
+    very long white space are encoded by ``tokenizers`` itself.
 
     The JSON writes bytes as printable characters: those of Latin-1 stand for
     themselves and the others follow from U+0100 on.
@@ -40,9 +48,20 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    tokens = json.loads(vocabulary)["model"]["vocab"]
+    settings = json.loads(vocabulary)
+    tokens = settings["model"]["vocab"]
     ranks = {bytes(byte[c] for c in t): i for t, i in tokens.items() if all(c in byte for c in t)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = [t["content"] for t in settings.get("added_tokens", [])]
+    exact = lru_cache(maxsize=1)(lambda: Tokenizer.from_str(vocabulary))  # read only if a text needs it
+
+    def encode(text: str) -> list[int]:
+        if any(t in text for t in added) or (len(text) >= LONG_SPACE and any(
+                m.end() - m.start() >= LONG_SPACE for m in re.finditer(r"\s+", text))):
+            return exact().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cut(length: int, capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
@@ -56,9 +75,9 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", t
     """One row per piece: ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, its ``ids``.
 
     A document's ids end with id 0; null and empty texts are that id alone.
-    Special tokens written in a text are ordinary text.  ``vocabulary`` is the
-    path of a ``tokenizers`` JSON file that the driver can read; executors get it
-    from Spark.
+    Added tokens of the vocabulary that a text holds get their own ids.
+    ``vocabulary`` is the path of a ``tokenizers`` JSON file that the driver can
+    read; executors get it from Spark.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
@@ -66,7 +85,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", t
 
     def work(texts: list[str | None]) -> dict[str, list]:
         with open(SparkFiles.get(name), encoding="utf-8") as file:
-            encode = load_tokenizer(file.read()).encode_ordinary
+            encode = load_tokenizer(file.read())
         rows = []
         for value in texts:
             ids = np.array([*encode(value or ""), END_ID], "<u4")
