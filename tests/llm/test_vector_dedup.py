@@ -36,6 +36,23 @@ def test_finds_what_all_pairs_find(spark):
     assert np.mean([got[i][1] == expected[i][1] for i in ids]) > 0.97
 
 
+def test_finds_near_vectors_that_share_a_direction_or_have_few_dimensions(spark):
+    rng = np.random.default_rng(3)
+    for dims, shared in ((64, 0.8), (24, 0.0)):
+        own = rng.normal(size=(2, 500, dims))
+        own[:, :, 0] = 0
+        own[1] -= (own[1] * own[0]).sum(1, keepdims=True) / (own[0] ** 2).sum(1, keepdims=True) * own[0]
+        own /= np.linalg.norm(own, axis=2, keepdims=True)
+        cosine = (rng.uniform(0.9, 0.93, size=(500, 1)) - shared ** 2) / (1 - shared ** 2)
+        own[1] = cosine * own[0] + np.sqrt(1 - cosine ** 2) * own[1]
+        vectors = own.reshape(1000, dims) * np.sqrt(1 - shared ** 2)
+        vectors[:, 0] = shared
+        there = (vectors @ vectors.T >= 0.9).sum() - 1000
+        table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)
+        found = sum(r.n_links for r in vector_dedup.near_duplicates(table).collect())
+        assert there >= 1000 and 0.92 * there <= found <= there
+
+
 def test_one_row_per_row(spark):
     rows = [(None, [1.0] * 64, 0), (1, [1.0] * 64, 0), (1, [1.0] * 64, 0), (2, None, 0)]
     table = spark.createDataFrame(rows, SCHEMA)
