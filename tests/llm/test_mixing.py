@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -52,3 +53,22 @@ def test_no_words_and_no_rows(spark, documents):
     docs = documents([None, "", "  "]).selectExpr("*", "1 as key", "2 as size", "3 as copies", "4 as row")
     assert mixing.mix(docs).count() == 3  # documents without words cost nothing and stay
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_one_very_long_document(spark):
+    """The rates of a source whose words lie almost all in one document still meet the target."""
+    sizes = [("a", 1)] * 3000 + [("a", 10_000)] + [("b", 100)] * 806
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, (s, n) in enumerate(sizes)],
+                                 "doc_id long, source string, text string")
+    table, plan = mixing.plan_mix(docs)
+    per = {r.source: r for r in plan.collect()}
+    for source in "ab":
+        own = [n for s, n in sizes if s == source]
+        expected = sum(n * min(3, math.exp(per[source].tilt * n / per[source].mean)) for n in own)
+        assert expected == pytest.approx(per[source].target, rel=1e-4)
+        low, high = -1e3, 1e3  # the same rate found by halving alone
+        for _ in range(200):
+            middle = (low + high) / 2
+            words = sum(n * min(3, math.exp(min(50, middle * n / per[source].mean))) for n in set(own) for _ in range(own.count(n)))
+            low, high = (low, middle) if words > per[source].target else (middle, high)
+        assert per[source].tilt == pytest.approx(low, abs=1e-6)

@@ -66,10 +66,11 @@ def balance(sizes: DataFrame, per: DataFrame, max_copies: int = MAX_COPIES) -> D
     Among all document rates from 0 to ``max_copies`` whose expected words meet
     the target, entropy balancing takes those that depart least from one copy
     each (relative entropy).  They are min(max_copies, exp(tilt * size / mean)),
-    and the tilts solve a convex problem.  Documents of one source and size share
-    their rate, so each Newton step is one aggregation over counts by source and
-    size.  A step that leaves the known bracket of the root is replaced by a
-    point inside it.  A source whose target is all it can give has a null tilt, and one
+    and the tilts solve a convex problem.  Documents of one source and size share their
+    rate, so each Newton step is one aggregation over counts by source and size.
+    A step that leaves the known bracket of the root, or isn't at most half as
+    long as the last, is replaced by one to the middle of the bracket, so the
+    steps always end.  A source whose target is all it can give has a null tilt, and one
     without words keeps its documents once.
     """
     lengths = checkpoint(sizes.where("size > 0").groupBy("key", "size").agg(F.count("*").alias("docs")))
@@ -80,26 +81,27 @@ def balance(sizes: DataFrame, per: DataFrame, max_copies: int = MAX_COPIES) -> D
     per = per.join(facts, "key", "left")
     state = checkpoint(per.where(F.col("target") < F.col("source_size") * max_copies * (1 - BALANCE_ERROR))
                        .select("key", "target", "mean", F.lit(0.0).alias("tilt"), F.when(grows, 0.0).alias("low"),
-                               F.when(grows, top).otherwise(0.0).alias("high"), F.lit(1.0).alias("error")))
+                               F.when(grows, top).otherwise(0.0).alias("high"), F.lit(1.0).alias("error"),
+                               F.lit(float("inf")).alias("moved")))
     while state.where(F.col("error") > 0).limit(1).count():
         words = F.col("docs") * F.col("size") * rate(max_copies)
         slope = F.when(rate(max_copies) < max_copies, words * F.col("size") / F.col("mean")).otherwise(0.0)
         sums = beside(lengths, state.select("key", "mean", "tilt"), ["key"]).groupBy("key").agg(
             F.sum(words).alias("words"), F.sum(slope).alias("slope"))
         over = F.col("words") > F.col("target")
-        step = F.col("tilt") - (F.col("words") - F.col("target")) / F.col("slope")
-        inside = (F.col("slope") > 0) & (step <= F.col("high")) & (F.col("low").isNull() | (step >= F.col("low")))
-        between = F.when(F.col("low").isNull(), F.col("tilt") * 2 - 1).otherwise(
-            F.sqrt(F.greatest("low", F.lit(1e-3)) * F.col("high")))
+        step = F.col("tilt") - F.try_divide(F.col("words") - F.col("target"), F.col("slope"))
+        inside = ((step <= F.col("high")) & (F.col("low").isNull() | (step >= F.col("low")))
+                  & (F.abs(step - F.col("tilt")) <= F.col("moved") / 2))
+        middle = F.when(F.col("low").isNull(), F.col("tilt") * 2 - 1).otherwise((F.col("low") + F.col("high")) / 2)
         error = F.abs(F.col("words") / F.col("target") - 1)
         state = checkpoint(
             state.drop("error").join(sums, "key")
             .withColumn("low", F.when(over, F.col("low")).otherwise(F.greatest("low", "tilt")))
             .withColumn("high", F.when(over, F.least("high", "tilt")).otherwise(F.col("high")))
             .withColumn("error", F.when(error > BALANCE_ERROR, error).otherwise(0.0))
-            .withColumn("tilt", F.when(F.col("error") == 0, F.col("tilt")).otherwise(F.when(inside, step)
-                                                                                     .otherwise(between)))
-            .drop("words", "slope"))
+            .withColumn("next", F.when(F.col("error") == 0, F.col("tilt")).when(inside, step).otherwise(middle))
+            .withColumns({"moved": F.abs(F.col("next") - F.col("tilt")), "tilt": F.col("next")})
+            .drop("words", "slope", "next"))
     # Rounded, so that sums added up in another order still give the same copies.
     solved = per.join(state.select("key", F.round("tilt", 9).alias("tilt")), "key", "left")
     return solved.withColumns({"tilt": F.when(F.col("source_size") == 0, 0.0).otherwise(F.col("tilt")),
