@@ -1,5 +1,7 @@
 import base64
 import json
+import random
+import time
 
 from tidewater.llm.secret_scan import find_secrets, mask, mask_secrets, scan
 
@@ -77,3 +79,63 @@ def test_masking_keeps_all_else(spark, documents):
     assert [r.text for r in rows] == [None, "", "a [secret] b [secret]! c", "plain é text"]
     assert mask("plain") == "plain" and mask_secrets(docs.limit(0)).count() == 0
     assert [len(r.secrets) for r in scan(docs).orderBy("doc_id").collect()] == [0, 0, 3, 0]
+
+
+def test_time_follows_length():
+    """Long runs and long lists of public keys are read about once."""
+    public = base64.b64encode(der(0x30, der(2, bytes([5] * 257)), der(2, b"\1\0\1"))).decode()
+    texts = ["ACGT" * 250_000, "word_" * 200_000 + "." + TOKEN, "\n".join([public] * 10_000),
+             "\n".join([base64.b64encode(OPENSSH[:60]).decode()] * 5_000), "a." * 300_000, "." * 500_000]
+    start = time.perf_counter()
+    assert [kinds(t) for t in texts] == [[], ["token"], [], [], [], []]
+    assert time.perf_counter() - start < 30
+
+
+def plain_base(text):
+    """The base patterns by trying every start, one character at a time."""
+    import string
+    value, found = set(string.ascii_letters + string.digits + "+/_.=-"), []
+
+    def run(at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    at = 0
+    while at < len(text):
+        for word in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at:at + len(word)].lower() != word:
+                continue
+            b = at + len(word)
+            b += text[b:b + 1] in ("'", '"')
+            b = run(b, " ")
+            if text[b:b + 1] not in (":", "="):
+                continue
+            b = run(b + 1, " ")
+            b += text[b:b + 1] in ("'", '"')
+            end = run(b, value)
+            if end > b:
+                if end - b >= 12:
+                    found.append(("assign", at, end))
+                at = end - 1
+                break
+        at += 1
+    for kind, first, allowed, least in (("access", "AKIA", set(string.ascii_uppercase + string.digits), 18),
+                                        ("hex", "", set("0123456789abcdef"), 16)):
+        at = 0
+        while at < len(text):
+            end = run(at + len(first), allowed) if text.startswith(first, at) else at
+            if end - at >= least:
+                found.append((kind, at, end))
+            at = max(end, at + 1)
+    return sorted(found, key=lambda s: (s[1], ("assign", "access", "hex").index(s[0])))
+
+
+def test_random_texts_match_the_plain_patterns():
+    draw = random.Random(3)
+    parts = ["password", "ToKen", "api_key", "apikey", "secret", "=", ":", " ", "  ", '"', "'", "AKIA", "ABCDEF0123456789",
+             "0123456789abcdef", "dead", "x", "é", "\n", "-", ".", "abcdefghijkl"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        assert [s for s in find_secrets(text) if s[0] in ("assign", "access", "hex")] == plain_base(text), text

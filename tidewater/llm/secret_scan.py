@@ -28,15 +28,17 @@ ENCODED = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{24,}")
 #: A line break inside wrapped data, real or written as ``\n`` or ``\r\n``, with the indentation around it.
 BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
 WRAPPED = re.compile(rf"[A-Za-z0-9+/_-]+(?:{BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}")
-SIGNED = re.compile(r"([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]{16,})")
+#: Runs joined by dots, looked for only where a run starts, so that a long one is read once.
+DOTTED = re.compile(r"(?<![A-Za-z0-9_.-])\.*+[A-Za-z0-9_-]++(?:\.+[A-Za-z0-9_-]++)++")
+RUN = re.compile(r"[A-Za-z0-9_-]+")
 #: Signature lengths in bytes that a token's ``alg`` allows; RSA signatures have the length of their key.
 SIGNATURE_BYTES = {"HS256": [32], "HS384": [48], "HS512": [64], "ES256": [64], "ES384": [96], "ES512": [132],
                    "EdDSA": [64, 114]} | {f"{k}{n}": [128, 256, 384, 512, 1024] for k in ("RS", "PS")
                                          for n in (256, 384, 512)}
 OPENSSH = b"openssh-key-v1\0"
 PEM = b"-----BEGIN "
-#: Least length of an encoded key in characters.
-KEY_CHARS = 64
+#: Least length of an encoded key in characters, and the most bytes of one; an RSA key of 16,384 bits has 10,000.
+KEY_CHARS, KEY_BYTES = 64, 1 << 15
 
 
 def decode(text: str) -> bytes | None:
@@ -70,25 +72,26 @@ def elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
-def own_size(data: bytes) -> int | None:
-    """How many bytes a key at the start of ``data`` has by its own lengths, or None if they lead past the end."""
+def stated_size(data: bytes) -> int:
+    """How many bytes a key that starts with ``data`` has at least by the lengths seen so far; ``KEY_BYTES`` for PEM."""
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for skip in (0, 0, 0, 4, 0):  # cipher, key derivation, its options; after a count, public and private part
-            at += skip
-            if at + 4 > len(data):
-                return None
-            at += 4 + struct.unpack(">I", data[at:at + 4])[0]
-    else:
-        more = data[1] & 0x7F if data[1] & 0x80 else 0
-        at = 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
-    return at if at <= len(data) else None
+            at += skip + 4
+            if at > len(data):
+                break
+            at += struct.unpack(">I", data[at - 4:at])[0]
+        return at
+    if data[:1] != b"\x30":
+        return KEY_BYTES if data.startswith(PEM) else len(OPENSSH)
+    more = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + more + (int.from_bytes(data[2:2 + more], "big") if more else data[1])
 
 
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are a private key: PKCS#1, PKCS#8, SEC 1 or OpenSSH, with all nested lengths in order."""
     if data.startswith(OPENSSH):
-        return own_size(data) == len(data)
+        return stated_size(data) == len(data)
     if data[:1] != b"\x30":
         return False
     outer = elements(data)
@@ -113,31 +116,46 @@ def starts_key(data: bytes) -> bool:
     return data.startswith((OPENSSH[:12], PEM))
 
 
+def wrapped_run(text: str, start: int, size: int) -> tuple[str, bytes, int]:
+    """Encoded data from ``start`` on for at least ``size`` bytes, if there are as many.
+
+    Returned as it stands, with its line breaks, and decoded, with the bits that a character holds.
+    """
+    chars, before = 2 * size + KEY_CHARS, None
+    width = 2 * chars
+    while True:
+        wrapped = WRAPPED.match(text, start, start + width)[0]
+        plain = BREAK.sub("", wrapped) if "\n" in wrapped or "\\" in wrapped else wrapped
+        if wrapped == before or len(plain) >= chars:
+            break
+        width, before = 2 * width, wrapped
+    plain = plain.rstrip("=")
+    if plain[0] in "36":
+        return wrapped, bytes.fromhex(re.match(r"(?:[0-9A-Fa-f]{2})+", plain)[0]), 4
+    return wrapped, decode(plain[:-1] if len(plain) % 4 == 1 else plain) or b"", 6
+
+
 def key_end(text: str, start: int) -> int | None:
     """Where a private key ends whose encoded form starts at ``start``, or None if there is none.
 
     The key's own lengths tell its end, as words on the lines after it look like
-    more of it.  A PEM text that is encoded once more counts as a whole if it
-    holds a private key.
+    more of it, and no more is read than they say.  A PEM text that is encoded
+    once more counts as a whole if it holds a private key.
     """
     # First characters of a key in base64 (M, b), of a PEM text in base64 (L) and of a key in hex (3, 6).
-    if text[start] not in "MbL36" or not starts_key(decode(text[start:start + 24]) or b""):
+    data = decode(text[start:start + 24]) or b"" if text[start] in "MbL36" else b""
+    if not starts_key(data):
         return None
-    wrapped = WRAPPED.match(text, start)[0]
-    plain = BREAK.sub("", wrapped).rstrip("=")
-    if plain[0] in "36":
-        plain, bits = re.match(r"(?:[0-9A-Fa-f]{2})+", plain)[0], 4
-        data = bytes.fromhex(plain)
-    else:
-        data, bits = decode(plain[:-1] if len(plain) % 4 == 1 else plain) or b"", 6
+    size, read = stated_size(data), 0
+    while read < size <= KEY_BYTES:
+        wrapped, data, bits = wrapped_run(text, start, size)
+        size, read = stated_size(data), size
     if data.startswith(PEM):
         size = data.rfind(b"-----") + 5
         if not any(kind == "key" for kind, _, _ in find_keys(data[:size].decode("latin-1"))):
             return None
-    else:
-        size = own_size(data) if data else None
-        if size is None or not is_private_key(data[:size]):
-            return None
+    elif size > min(len(data), KEY_BYTES) or not is_private_key(data[:size]):
+        return None
     end = -(-size * 8 // bits)
     if end < KEY_CHARS:
         return None
@@ -174,6 +192,21 @@ def is_signed_token(head: str, body: str, signature: str) -> bool:
             and len(signed) in SIGNATURE_BYTES.get(str(header.get("alg")), []))
 
 
+def find_tokens(text: str) -> list[tuple[str, int, int]]:
+    """Signed tokens of a text, as (kind, start, end): three runs in a row, with one dot between them."""
+    found = []
+    for chain in DOTTED.finditer(text) if "." in text else ():
+        runs, at = [m.span() for m in RUN.finditer(text, *chain.span())], 0
+        while at + 2 < len(runs):
+            (a, b), (c, d), (e, f) = runs[at:at + 3]
+            if (b - a >= 16 and f - e >= 16 and d - c >= 2 and c == b + 1 and e == d + 1
+                    and is_signed_token(text[a:b], text[c:d], text[e:f])):
+                found.append(("token", a, f))
+                at += 2
+            at += 1
+    return found
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """All secrets of a text as (kind, start, end) in characters, by start and then kind.
 
@@ -186,13 +219,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     found += find_keys(text)
-    if "." in text:
-        found += [("token", *m.span()) for m in SIGNED.finditer(text) if is_signed_token(*m.groups())]
+    found += find_tokens(text)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with ``secrets``: kind, start and end of each span (see ``find_secrets``)."""
+    """One row per document with ``secrets``: kind, start and end of each span (see ``find_secrets``).
+
+    Repeated rows get equal rows, long texts are read whole in time in proportion
+    to their length, and an empty table gives an empty result.
+    """
     def work(texts: list[str | None]) -> dict[str, list]:
         return {"secrets": [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in texts]}
     return map_texts(docs, work, "secrets array<struct<kind: string, start: long, end: long>>", [doc_id], text)
@@ -211,7 +247,7 @@ def mask(text: str | None, sign: str = "[secret]") -> str | None:
 
 
 def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """All rows and columns, with the secrets in ``text`` masked."""
+    """All rows and columns, repeated rows included, with the secrets in ``text`` masked; null texts stay null."""
     masked = fresh_name(docs, "masked")
     done = map_texts(docs, lambda texts: {masked: [mask(t) for t in texts]}, f"{masked} string", docs.columns, text)
     return done.select(*[F.col(masked).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
