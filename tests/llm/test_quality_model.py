@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tidewater.llm import quality_model
@@ -36,6 +37,40 @@ def test_odd_rows(spark, documents, network):
 
 
 def test_learning_without_examples(documents):
-    docs = documents(["a b", "c d"]).selectExpr("*", "1 as quality")
-    assert quality_model.score(quality_model.learn(docs.limit(0), "quality"), ["x", ""]).tolist() == [0.5, 0.5]
-    assert min(quality_model.score(quality_model.learn(docs, "quality"), ["x", ""])) > 0.5
+    docs = documents(["a b", "c d"])
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    assert quality_model.score(quality_model.learn(docs, labels.limit(0)), ["x", ""]).tolist() == [0.5, 0.5]
+    assert min(quality_model.score(quality_model.learn(docs, labels), ["x", ""])) > 0.5
+
+
+def test_sample_is_bounded_and_moves_no_text(spark, documents):
+    docs = documents(made_up(1, 400, 3) + made_up(0, 400, 3))
+    labels = docs.selectExpr("doc_id", "cast(doc_id < 400 as int) as quality")
+    drawn = quality_model.draw_labelled(labels, "quality", 50, "doc_id")
+    assert 60 < drawn.count() < 140
+    got = quality_model.score(quality_model.learn(docs, labels, documents=50), ["tea shore", "0#$1 %2|"])
+    assert got[0] > 0.5 > got[1]
+
+
+def test_gradients_match_differences():
+    network = quality_model.Network(1)
+    for name in ("filters", "bias", "out", "base"):
+        setattr(network, name, getattr(network, name).astype("f8"))
+    draw = np.random.default_rng(2)
+    chunks = draw.integers(97, 101, (2 * quality_model.DRAWN, quality_model.CHUNK + quality_model.WIDTH - 1)).astype("u1")
+    labels = np.array([0, 1])
+
+    def loss():
+        p = network.probability(network.peaks(chunks), np.full(2, quality_model.DRAWN))
+        return -np.log(np.where(labels == 1, p, 1 - p)).mean()
+
+    weights = [network.filters, network.bias, network.out, network.base]
+    for weight, gradient in zip(weights, network.step(chunks, labels)):
+        for place in np.argsort(-np.abs(gradient).ravel())[:5]:
+            flat, step = weight.reshape(-1), 1e-5
+            flat[place] += step
+            above = loss()
+            flat[place] -= 2 * step
+            below = loss()
+            flat[place] += step
+            assert (above - below) / (2 * step) == pytest.approx(gradient.ravel()[place], rel=1e-3, abs=1e-7)

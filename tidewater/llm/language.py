@@ -8,7 +8,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import fold, labelled_sample, map_texts
+from tidewater.llm.texts import draw_labelled, fold, labelled_sample, map_texts
 from tidewater.sources.tables import read_table
 
 #: Units of each direction, and the longest run of bytes that the network reads at once; longer words are cut.
@@ -171,7 +171,7 @@ def learn(docs: DataFrame, label: str = "lang", doc_id: str = "doc_id", text: st
           documents: int = SAMPLE_DOCUMENTS) -> Network | None:
     """A network trained on about ``documents`` documents of each language; None if no row has text and label."""
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull() & F.col(doc_id).isNotNull())
-    sample = labelled_sample(known, label, documents, doc_id, text)
+    sample = labelled_sample(draw_labelled(known, label, documents, doc_id), label, doc_id, text)
     return train(sample) if sample else None
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import fold, labelled_sample, map_texts
+from tidewater.llm.texts import draw_labelled, fold, labelled_sample, map_texts
 from tidewater.sources.tables import read_table
 
 #: Filters, the bytes that each sees, and the positions of a chunk.  Chunks overlap by what a filter sees beyond one.
@@ -103,24 +103,28 @@ def score(network: Network, texts: list[str | None]) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, network: Network, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``score`` (0 to 1) of every text; null counts as empty."""
+    """``score`` (0 to 1) of every row's whole text, however long; null counts as empty, repeated rows score alike."""
     return map_texts(docs, lambda texts: {"score": score(network, texts)}, "score double", [doc_id], text)
 
 
-def learn(docs: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text",
+def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text",
           documents: int = SAMPLE_DOCUMENTS) -> Network:
-    """A network trained on about ``documents`` documents of either label; rows without text or label don't count.
+    """A network trained on about ``documents`` documents of either label.
 
-    If no document or one label only is given, every text gets the same score.
+    The sample is drawn from ``labels`` (ids and labels, 0 or 1) and its few ids
+    are sent to where the texts lie, so no text is shuffled.  Rows without id,
+    text or label don't count.  If no document or one label only is given, every
+    text gets the same score.
     """
-    known = docs.where(F.col(label).isin(0, 1) & F.col(text).isNotNull() & F.col(doc_id).isNotNull())
-    return train(labelled_sample(known, label, documents, doc_id, text))
+    known = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(doc_id, label)
+    drawn = draw_labelled(known, label, documents, doc_id)
+    texts = docs.where(F.col(text).isNotNull()).select(doc_id, text).join(F.broadcast(drawn), doc_id)
+    return train(labelled_sample(texts, label, doc_id, text))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document; labels of one document in three are held out from training."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(fold("doc_id", FOLDS) != 1).select("doc_id", "quality")
-    network = learn(docs.select("doc_id", "text").join(labels, "doc_id"), "quality")
+    network = learn(docs, read_table(spark, data_dir, "labels").where(fold("doc_id", FOLDS) != 1))
     return score_texts(docs, network).select("doc_id", (fold("doc_id", FOLDS) == 1).alias("held_out"), "score",
                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -26,17 +26,19 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(f"`{doc_id}`").cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def labelled_sample(docs: DataFrame, label: str, per_label: int, doc_id: str, text: str) -> list[tuple[str, str]]:
-    """Text and label of about ``per_label`` documents of each label, chosen by a hash of their ids.
-
-    Only labels, which are few, and the sample reach the driver.
-    """
-    counts = {r[0]: r[1] for r in docs.groupBy(label).count().collect()}
+def draw_labelled(rows: DataFrame, label: str, per_label: int, doc_id: str) -> DataFrame:
+    """About ``per_label`` rows of each label, chosen by a hash of their ids; only counts by label reach the driver."""
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not counts:
-        return []
+        return rows.limit(0)
     share = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, per_label / n)])[F.col(label)]
     draw = F.pmod(F.xxhash64(F.lit("sample"), doc_id), F.lit(1 << 30)) / (1 << 30)
-    rows = docs.where(draw < share).select(doc_id, text, label).collect()
+    return rows.where(draw < share)
+
+
+def labelled_sample(drawn: DataFrame, label: str, doc_id: str, text: str) -> list[tuple[str, str]]:
+    """Text and label of the rows of a bounded sample, in the order of their ids."""
+    rows = drawn.select(doc_id, text, label).collect()
     return [(r[1], r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1]))]
 
 
