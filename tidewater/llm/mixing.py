@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import beside
-from tidewater.llm.texts import checkpoint
+from tidewater.llm.texts import checkpoint, written
 from tidewater.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,13 +73,13 @@ def balance(sizes: DataFrame, per: DataFrame, max_copies: int = MAX_COPIES) -> D
     steps always end.  A source whose target is all it can give has a null tilt, and one
     without words keeps its documents once.
     """
-    lengths = checkpoint(sizes.where("size > 0").groupBy("key", "size").agg(F.count("*").alias("docs")))
+    lengths = written(sizes.where("size > 0").groupBy("key", "size").agg(F.count("*").alias("docs")))
     facts = lengths.groupBy("key").agg((F.sum(F.col("size") * F.col("docs")) / F.sum("docs")).alias("mean"),
                                        F.min("size").alias("least"))
     grows = F.col("target") > F.col("source_size")
     top = F.log(F.lit(float(max_copies))) * F.col("mean") / F.col("least")
     per = per.join(facts, "key", "left")
-    state = checkpoint(per.where(F.col("target") < F.col("source_size") * max_copies * (1 - BALANCE_ERROR))
+    state = written(per.where(F.col("target") < F.col("source_size") * max_copies * (1 - BALANCE_ERROR))
                        .select("key", "target", "mean", F.lit(0.0).alias("tilt"), F.when(grows, 0.0).alias("low"),
                                F.when(grows, top).otherwise(0.0).alias("high"), F.lit(1.0).alias("error"),
                                F.lit(float("inf")).alias("moved")))
@@ -94,7 +94,7 @@ def balance(sizes: DataFrame, per: DataFrame, max_copies: int = MAX_COPIES) -> D
                   & (F.abs(step - F.col("tilt")) <= F.col("moved") / 2))
         middle = F.when(F.col("low").isNull(), F.col("tilt") * 2 - 1).otherwise((F.col("low") + F.col("high")) / 2)
         error = F.abs(F.col("words") / F.col("target") - 1)
-        state = checkpoint(
+        state = written(
             state.drop("error").join(sums, "key")
             .withColumn("low", F.when(over, F.col("low")).otherwise(F.greatest("low", "tilt")))
             .withColumn("high", F.when(over, F.least("high", "tilt")).otherwise(F.col("high")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import checkpoint
@@ -31,9 +31,10 @@ def beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> Data
     rows = placed(rows, ["conv_id", "turn", "role", "text"], ["conv_id", "words", "digest_a", "digest_b"])
     rows = with_running_totals(rows, ["conv_id"], {"depth": F.lit(1).cast("long")})
     own = {n: F.xxhash64("depth", f"digest_{n}").cast("decimal(38,0)") for n in "ab"}
-    rows = with_running_totals(checkpoint(rows), ["conv_id"], {f"sum_{n}": own[n] for n in "ab"})
-    ids = turns.select("conv_id")
-    ids = (ids if conversations is None else ids.union(conversations.select("conv_id"))).where("conv_id is not null")
+    rows = checkpoint(rows)
+    rows = with_running_totals(rows, ["conv_id"], {f"sum_{n}": own[n] for n in "ab"})
+    ids = rows.select("conv_id")
+    ids = ids if conversations is None else ids.union(conversations.select("conv_id").where("conv_id is not null"))
     none = F.lit(0).cast("decimal(38,0)")
     empty = ids.distinct().select("conv_id", F.lit(0).cast("long").alias("depth"), none.alias("sum_a"), none.alias("sum_b"),
                                   F.lit(None).cast("decimal(38,0)").alias("parent_a"),
@@ -52,27 +53,26 @@ def build_trie(starts: DataFrame) -> DataFrame:
     """
     nodes = checkpoint(starts.groupBy(*BEGINNING).agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("words").alias("words"),
-        F.max("parent_a").alias("parent_a"), F.max("parent_b").alias("parent_b")))
-    root = nodes.where("depth = 0").select("conv_id").first()
+        F.max("parent_a").alias("parent_a"), F.max("parent_b").alias("parent_b"))
+        .withColumn("node", F.monotonically_increasing_id()))
+    root = nodes.where("depth = 0").select("node", "conv_id").first() or (None, None)
     # The root, which may have most of all nodes below it, is no key of this join.
-    parents = nodes.where("depth > 0").select((F.col("depth") + 1).alias("depth"), F.col("sum_a").alias("parent_a"),
-                                              F.col("sum_b").alias("parent_b"), F.col("conv_id").alias("parent_conv_id"))
-    top = nodes.where("depth < 2").withColumn("parent_conv_id", F.when(F.col("depth") == 1, F.lit(root and root[0])).cast("long"))
-    nodes = checkpoint(nodes.where("depth > 1").join(parents, ["depth", "parent_a", "parent_b"])
-                       .select(*nodes.columns, "parent_conv_id").union(top))
-
-    def name(conv_id: str, depth: Column) -> Column:
-        return F.struct(F.col(conv_id).alias("conv_id"), depth.alias("depth"))
-    parent = F.when(F.col("depth") > 0, name("parent_conv_id", F.col("depth") - 1))
-    tree = nodes.select(name("conv_id", F.col("depth")).alias("node"), parent.alias("parent"),
-                        ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
-    children = tree.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    tree = checkpoint(tree.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)))
-                      .withColumn("n_leaves", (F.col("n_children") == 0).cast("long")))
-    totals = subtree_totals(tree.select("node", "parent", "n_leaves", "saved_tokens"), ["n_leaves", "saved_tokens"])
-    return (nodes.withColumn("node", name("conv_id", F.col("depth"))).join(tree.select("node", "n_children"), "node")
-            .join(totals, "node").select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
-                                         "saved_tokens", "sum_a", "sum_b"))
+    parents = nodes.where("depth > 0").select(
+        (F.col("depth") + 1).alias("depth"), F.col("sum_a").alias("parent_a"), F.col("sum_b").alias("parent_b"),
+        F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    top = nodes.where("depth < 2").withColumns({
+        name: F.when(F.col("depth") == 1, F.lit(value)).cast("long") for name, value in zip(("parent", "parent_conv_id"), root)})
+    nodes = nodes.where("depth > 1").join(parents, ["depth", "parent_a", "parent_b"]).select(*top.columns).union(top)
+    children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("n_children"), F.count_if(F.col("n_convs") == 1).alias("private"))
+    nodes = checkpoint(nodes.join(children, "node", "left").fillna(0, ["n_children", "private"]))
+    # Below a node of one conversation there is one chain with one leaf and nothing saved, so only shared nodes are left.
+    tree = nodes.where("n_convs > 1").select(
+        "node", "parent", (F.col("private") + (F.col("n_children") == 0).cast("long")).alias("n_leaves"),
+        ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
+    return nodes.join(subtree_totals(tree, ["n_leaves", "saved_tokens"]), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", F.coalesce("n_leaves", F.lit(1)).alias("n_leaves"),
+        F.coalesce("saved_tokens", F.lit(0)).alias("saved_tokens"), "sum_a", "sum_b")
 
 
 def ending_ids(starts: DataFrame) -> DataFrame:

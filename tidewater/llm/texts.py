@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import shared_root
+from tidewater.sources.store import fresh_path
 
 #: Bytes of text that an operator works on at once; a longer text is worked on alone.
 SLICE_BYTES = 4 << 20
@@ -21,6 +22,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The same rows as a table of their own in the shared folder, for rounds that join what earlier rounds have made.
+
+    A checkpoint keeps the size that Spark guessed for it, and guesses for joins
+    are products, which grow beyond all bounds within some twenty rounds.
+    """
+    path = fresh_path(f"{shared_root(df.sparkSession)}/tidewater/rounds/table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """One of ``folds`` parts that an id belongs to, by the CRC-32 of its text; 0 for a null id."""
     return F.coalesce(F.crc32(F.col(f"`{doc_id}`").cast("string").cast("binary")) % folds, F.lit(0))
