@@ -43,10 +43,13 @@ def test_feed_day_merge_does_not_shuffle_works(spark, tiny):
     from tidewater import schemas
     from tidewater.plans import works_loads as wl
     from tidewater.plans.research import type_feed
-    from tidewater.sources.store import now_stamp
+    from tidewater.operators.dedup import latest_per_key
+    from tidewater.operators.merge import merge_upsert
+    from tidewater.sources.store import now_stamp, stamp_literal
     store = jobs._full_store(spark, tiny)
     jobs.works(spark, tiny)
     landed = wl.read_landing(spark, store.latest("landing").path)
     day = type_feed(landed.where(F.col("fetch_date") == "2026-10-06"))
-    text = plan_text(wl.feed_next_state(store.read("works", schemas.WORKS), day, now_stamp(), 10))
+    changes = latest_per_key(day.drop("fetch_date"), "id", "updated_date")
+    text = plan_text(merge_upsert(store.read("works", schemas.WORKS), changes, stamp_literal(now_stamp()), 10))
     assert "Exchange hashpartitioning" not in text and "BroadcastHashJoin" in text

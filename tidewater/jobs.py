@@ -240,6 +240,13 @@ def works_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.works_by_country_year(work_countries(spark, data_dir))
 
 
+def figures_changed_by_feed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed day changed in the works and open-access works per country and year."""
+    works(spark, data_dir)
+    store, snapshot = _snapshot_entry(spark, data_dir)
+    return research.figures_changed(store.read_entry(snapshot, schemas.WORKS), wl.record_feed_changes(store), AS_OF)
+
+
 def topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product: works per topic and year and the topic's share of that year's works with a topic."""
     return research.topic_trends(countable_works(spark, data_dir))
@@ -584,7 +591,7 @@ def compact_works_files(spark: SparkSession, data_dir: str) -> DataFrame:
     done = store.latest(wl.WORKS)
     if done is None or done.watermark != source.path:
         stamp = now_stamp()
-        target = export.compact(spark, source.path, f"{store.root}/works/compact-{stamp:%Y%m%dT%H%M%S%f}",
+        target = export.compact(spark, full.folders(source), f"{store.root}/works/compact-{stamp:%Y%m%dT%H%M%S%f}",
                                 schemas.WORKS)
         store.append_log(wl.WORKS, "compact", source.path, target, source.rows, stamp)
     return store.read(wl.WORKS, schemas.WORKS)

@@ -163,11 +163,15 @@ def stage_works(works: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def countable_rows() -> Column:
+    """Whether a staged work counts in products."""
+    return (~F.col("is_retracted") & ~F.col("is_xpac") & ~F.col("is_beyond_current_year")
+            & F.col("publication_year").isNotNull())
+
+
 def countable_works(staged: DataFrame) -> DataFrame:
     """Works that count in products: not retracted, not xpac, with a year not beyond the as-of year."""
-    return (staged.where(~F.col("is_retracted") & ~F.col("is_xpac")
-                         & ~F.col("is_beyond_current_year")
-                         & F.col("publication_year").isNotNull())
+    return (staged.where(countable_rows())
             .select("work_id", "publication_year", "topic_id", "topic_name", "is_open_access",
                     "has_sdg", "cited_by_count", "fwci", "country_codes"))
 
@@ -198,6 +202,32 @@ def works_by_country_year(countries: DataFrame) -> DataFrame:
     )
 
 
+def figures_changed(start: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Works and open-access works per country and year before and after each feed day that changed them.
+
+    The works of the first load are counted once.  Every day then takes away the
+    old versions of its works and adds the new ones, so the cost of a day follows
+    its changes, not the table.
+    """
+    def counts(works: DataFrame, day: Column, sign: Column) -> DataFrame:
+        # Staging keeps no other columns, so day and sign travel in one that the products don't read.
+        tagged = works.withColumn("doi", F.struct(day.alias("day"), sign.alias("sign")))
+        staged = stage_works(tagged, as_of)
+        countable = staged.where(countable_rows()).select("doi.*", "publication_year", "is_open_access",
+                                                          F.explode("country_codes").alias("country_code"))
+        return countable.groupBy("day", "country_code", F.col("publication_year").cast("long").alias("publication_year")).agg(
+            F.sum("sign").alias("works"), F.sum(F.when(F.col("is_open_access"), F.col("sign")).otherwise(0)).alias("open_access"))
+
+    moved = counts(start, F.lit(""), F.lit(1)).union(counts(changes, F.col("fetch_date"), F.col("sign")))
+    upto = (Window.partitionBy("country_code", "publication_year").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    after = {f"{n}_after": F.sum(n).over(upto) for n in ("works", "open_access")}
+    return (moved.withColumns(after).where("day <> '' and (works <> 0 or open_access <> 0)").select(
+        F.col("day").alias("fetch_date"), "country_code", "publication_year",
+        (F.col("works_after") - F.col("works")).alias("works_before"), "works_after",
+        (F.col("open_access_after") - F.col("open_access")).alias("open_access_before"), "open_access_after"))
+
+
 def topic_trends(countable: DataFrame) -> DataFrame:
     """Works per topic and year, and the topic's share of that year's works with a topic."""
     per_topic = (countable.where(F.col("topic_id").isNotNull())

@@ -8,15 +8,17 @@ that stops half-way leaves the previous state and watermark in force.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater import schemas
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
 from tidewater.operators.merge import apply_tombstones, merge_upsert, scope_or_known
 from tidewater.plans.research import SCOPE_SUBFIELD, flatten_snapshot, land_feed_records, type_feed
-from tidewater.sources.store import TableStore, fresh_path, now_stamp, stamp_literal
+from tidewater.sources.store import TableStore, fresh_path, now_stamp, parts_for, stamp_literal
 from tidewater.sources.tables import read_table, read_tombstones, scan_snapshot_range
 
 WORKS = "works"
@@ -46,8 +48,8 @@ def staged(changes: DataFrame) -> tuple[DataFrame, int]:
 def snapshot_next_state(spark: SparkSession, data_dir: str, stored: DataFrame,
                         stored_rows: int, after: str, until: str, loaded_at: dt.datetime,
                         apply_deletions: bool = True,
-                        scope_subfield: str = SCOPE_SUBFIELD) -> DataFrame:
-    """The works table after merging the snapshot range, then (optionally) the tombstones.
+                        scope_subfield: str = SCOPE_SUBFIELD) -> tuple[DataFrame, int]:
+    """The works table after merging the snapshot range, then (optionally) the tombstones, and its most rows.
 
     The change set is materialised first (a staging step, checkpointed to the
     shared folder): its row count then decides the merge plan, and the
@@ -58,7 +60,7 @@ def snapshot_next_state(spark: SparkSession, data_dir: str, stored: DataFrame,
     merged = merge_upsert(stored, changes, stamp_literal(loaded_at), rows)
     if apply_deletions:
         merged = apply_tombstones(merged, read_tombstones(spark, data_dir), after)
-    return merged
+    return merged, stored_rows + rows
 
 
 def load_snapshot(spark: SparkSession, data_dir: str, store: TableStore, until: str,
@@ -78,11 +80,10 @@ def load_snapshot(spark: SparkSession, data_dir: str, store: TableStore, until:
     loaded_at = loaded_at or now_stamp()
     entry = store.latest(WORKS)
     stored = store.read(WORKS, schemas.WORKS)
-    state = snapshot_next_state(spark, data_dir, stored, entry.rows if entry else 0,
+    state, most_rows = snapshot_next_state(spark, data_dir, stored, entry.rows if entry else 0,
                                 after, until, loaded_at, apply_deletions)
-    # The rebalance is the compaction step: AQE packs the rows into few
-    # files of the advisory size instead of one file per shuffle partition.
-    return store.write(WORKS, state.hint("rebalance"), "snapshot", until, loaded_at)
+    # A snapshot may touch every part, so the table is written whole, in as many parts as it now needs.
+    return store.write_parts(WORKS, state, "id", parts_for(most_rows), "snapshot", until, loaded_at)
 
 
 def land_feed(spark: SparkSession, api_records: DataFrame, landing_dir: str,
@@ -113,25 +114,13 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("fetch_date", *schemas.LANDING_COLUMNS))
 
 
-def feed_next_state(stored: DataFrame, day_changes: DataFrame, loaded_at: dt.datetime,
-                    day_rows: int | None = None) -> DataFrame:
-    """The works table after merging one fetch date's typed changes.
-
-    ``day_rows``, the landed row count of the day, bounds the change set; the
-    day's landing folder is already materialised, so without a count the
-    changes are staged and counted first.
-    """
-    latest = latest_per_key(day_changes.drop("fetch_date"), "id", "updated_date", work_tiebreak())
-    if day_rows is None:
-        latest, day_rows = staged(latest)
-    return merge_upsert(stored, latest, stamp_literal(loaded_at), day_rows)
-
-
 def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fetch_date: str,
                   loaded_at: dt.datetime | None = None, day_rows: int | None = None) -> str | None:
     """Merge one fetch date of landed feed rows into the store's works table.
 
-    A day with no rows is skipped, and so is a rerun of the day that was
+    Only the parts of the table that the day's works belong to are read and
+    written.  ``day_rows``, the landed row count of the day, bounds the change set;
+    without it the changes are staged and counted first.  A day with no rows is skipped, and so is a rerun of the day that was
     loaded last; no tombstones apply and no watermark moves.
     """
     last = store.latest(WORKS)
@@ -141,8 +130,23 @@ def load_feed_day(spark: SparkSession, store: TableStore, landed: DataFrame, fet
     if day_rows == 0 or (day_rows is None and day.isEmpty()):
         return None
     loaded_at = loaded_at or now_stamp()
-    state = feed_next_state(store.read(WORKS, schemas.WORKS), day, loaded_at, day_rows)
-    return store.write(WORKS, state, "feed", fetch_date, loaded_at)
+    changes = latest_per_key(day.drop("fetch_date"), "id", "updated_date", work_tiebreak())
+    if day_rows is None:
+        changes, day_rows = staged(changes)
+    return write_changes(store, changes, lambda stored: merge_upsert(stored, changes, stamp_literal(loaded_at), day_rows),
+                         "feed", fetch_date, loaded_at)
+
+
+def write_changes(store: TableStore, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], step: str,
+                  watermark: str | None, loaded_at: dt.datetime) -> str:
+    """Commit the works table after ``merge``, which gets and returns only the parts that hold ids of ``changes``."""
+    entry = store.latest(WORKS)
+    touched = store.touched_parts(entry, changes, "id")
+    if touched is None:
+        return store.write_parts(WORKS, merge(store.read(WORKS, schemas.WORKS)), "id", parts_for(entry.rows if entry else 0),
+                                 step, watermark, loaded_at)
+    return store.write_parts(WORKS, merge(store.read_entry(entry, schemas.WORKS, touched)), "id", len(entry.parts), step,
+                             watermark, loaded_at, entry, touched)
 
 
 def feed_days(landed: DataFrame) -> list[str]:
@@ -237,7 +241,7 @@ def replace_works(store: TableStore, rebuilt: TableStore) -> None:
     The rebuilt table is complete by then, and its whole log is taken over in one
     commit; a stop before that leaves the old table in use.
     """
-    store.commit([(e.table, e.step, e.watermark, e.path, e.rows, e.loaded_at) for e in rebuilt.entries()])
+    store.commit([(*e[:6], e.parts) for e in rebuilt.entries()])
 
 
 def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -248,3 +252,29 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(~F.col("old_updated_date").eqNullSafe(F.col("new_updated_date")), "changed"))
     return (sides[0].join(sides[1], "id", "full").withColumn("change", change).where("change is not null")
             .select("id", "change", "old_updated_date", "new_updated_date"))
+
+
+CHANGES = "feed_changes"
+
+
+def record_feed_changes(store: TableStore) -> DataFrame:
+    """The works that each feed day inserted or replaced, as they were before (``sign`` -1) and after it (1).
+
+    Only days that no earlier call has recorded are worked out, each from the
+    parts of the table that its load wrote.
+    """
+    spark, entries = store.spark, store.entries(WORKS)
+    known = {e.watermark for e in store.entries(CHANGES)}
+    for before, entry in zip(entries, entries[1:]):
+        if entry.step != "feed" or entry.watermark in known:
+            continue
+        parts = ([i for i, (a, b) in enumerate(zip(before.parts, entry.parts)) if a != b]
+                 if before.parts and entry.parts and len(before.parts) == len(entry.parts) else None)
+        new = store.read_entry(entry, schemas.WORKS, parts).where(F.col("loaded_at") == stamp_literal(entry.loaded_at))
+        old = store.read_entry(before, schemas.WORKS, parts).join(new.select("id"), "id", "left_semi")
+        changed = (new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+                   .withColumn("fetch_date", F.lit(entry.watermark)))
+        store.write(CHANGES, changed, "feed", entry.watermark, entry.loaded_at)
+    schema = T.StructType([*schemas.WORKS, T.StructField("sign", T.IntegerType()), T.StructField("fetch_date", T.StringType())])
+    folders = [e.path for e in store.entries(CHANGES)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -40,17 +40,17 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def compact(spark: SparkSession, source_path: str, target_path: str, schema,
+def compact(spark: SparkSession, source_paths: list[str], target_path: str, schema,
             target_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Rewrite a Parquet folder as few files of about ``target_bytes``, rows unchanged.
+    """Rewrite the Parquet files of a table's folders as few files of about ``target_bytes``, rows unchanged.
 
-    The file count comes from the folder's size, so no data is read to plan
+    The file count comes from the folders' size, so no data is read to plan
     it; the rows are spread evenly by a round-robin repartition.  Writes to
     a new folder, never over the input.
     """
-    if target_path.rstrip("/") == source_path.rstrip("/"):
+    if target_path.rstrip("/") in [p.rstrip("/") for p in source_paths]:
         raise ValueError("compaction must write to a new location")
-    files = max(1, math.ceil(folder_bytes(spark, source_path) / target_bytes))
-    (spark.read.schema(schema).parquet(source_path).repartition(files)
+    files = max(1, math.ceil(sum(folder_bytes(spark, p) for p in source_paths) / target_bytes))
+    (spark.read.schema(schema).parquet(*source_paths).repartition(files)
      .write.mode("errorifexists").parquet(target_path))
     return target_path

@@ -6,6 +6,10 @@ folder and only then appends one row to the load log: the log row is the
 commit.  Readers take the newest logged folder, so a load that stops before
 its log row leaves the previous state in force, and a rerun starts over
 from it.  This assumes one writer per table.
+
+A table may lie in parts, split by a hash of its key.  The log row then names
+the folder of every part, and a load writes only the parts that its changes
+touch; the others keep their files.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +29,23 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("parts", T.ArrayType(T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())]))),
 ])
 
+#: Rows that a part of a table has about; a works row takes about 150 bytes on disk.
+PART_ROWS = 100_000
+PART = "_part"
+
+
+def parts_for(rows: int) -> int:
+    """How many parts a table of so many rows is split into."""
+    return max(1, -(-rows // PART_ROWS))
+
+
+def part_of(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
 
 def fresh_path(base: str) -> str:
     """A folder name under ``base``'s parent that no earlier write used.
@@ -93,7 +112,7 @@ class TableStore:
         entry = self.latest(table)
         if entry is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(entry.path)
+        return self.read_entry(entry, schema)
 
     def write(self, table: str, df: DataFrame, step: str, watermark: str | None,
               loaded_at: dt.datetime, files: int | None = None,
@@ -117,20 +136,61 @@ class TableStore:
         self.append_log(table, step, watermark, path, rows, loaded_at)
         return path
 
-    def read_entry(self, entry, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(entry.path)
+    def read_entry(self, entry, schema: T.StructType, parts: list[int] | None = None) -> DataFrame:
+        """The state that a load committed, or only some of its parts."""
+        folders = self.folders(entry, parts)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def folders(self, entry, parts: list[int] | None = None) -> list[str]:
+        """The folders that hold a committed state, or some of its parts; empty parts have none."""
+        if entry.parts is None:
+            return [entry.path]
+        return [p.path for i, p in enumerate(entry.parts) if p.rows and (parts is None or i in parts)]
+
+    def touched_parts(self, entry, changes: DataFrame, key: str) -> list[int] | None:
+        """The parts of a committed state that rows with these keys belong to; None if it isn't in parts."""
+        if entry is None or entry.parts is None:
+            return None
+        if len(entry.parts) == 1:
+            return [0]
+        found = changes.select(part_of(key, len(entry.parts)).alias(PART)).distinct().collect()
+        return sorted(r[0] for r in found)
+
+    def write_parts(self, table: str, df: DataFrame, key: str, parts: int, step: str, watermark: str | None,
+                    loaded_at: dt.datetime, entry=None, touched: list[int] | None = None) -> str:
+        """Write a table's next state in parts by a hash of ``key``, then commit it.
+
+        With ``touched``, ``df`` holds only these parts of the committed state
+        ``entry``, and all others stay as they are, files included.
+        """
+        path = f"{self.root}/{table}/{step}-{uuid.uuid4().hex}"
+        counter = Observation(f"rows_{uuid.uuid4().hex}")
+        # Rebalanced by part, so that a part is few files and a large one still is several tasks' work.
+        (df.withColumn(PART, part_of(key, parts)).hint("rebalance", PART).observe(counter, F.count(F.lit(1)).alias("rows"))
+         .write.mode("errorifexists").option("compression", "zstd").partitionBy(PART).parquet(path))
+        counts = {0: int(counter.get.get("rows", 0))}
+        if parts > 1:
+            written = self.spark.read.schema(f"{PART} int").option("basePath", path).parquet(path)
+            counts = {r[0]: r[1] for r in written.groupBy(PART).count().collect()}
+        kept = {} if touched is None else {i: (p.path, p.rows) for i, p in enumerate(entry.parts) if i not in touched}
+        state = [kept.get(i, (f"{path}/{PART}={i}", counts.get(i, 0))) for i in range(parts)]
+        self.commit([(table, step, watermark, path, sum(n for _, n in state), loaded_at, state)])
+        return path
 
     def adopt(self, table: str, entry) -> None:
         """Start this store's table from a state another store committed (folders are immutable)."""
-        self.append_log(table, entry.step, entry.watermark, entry.path, entry.rows, entry.loaded_at)
+        self.commit([(table, *entry[1:6], entry.parts)])
 
     def append_log(self, table: str, step: str, watermark: str | None, path: str,
                    rows: int, loaded_at: dt.datetime) -> None:
         self.commit([(table, step, watermark, path, rows, loaded_at)])
 
     def commit(self, loads: list[tuple]) -> None:
-        """Log several loads at once; they are one file, so a reader sees all of them or none."""
+        """Log several loads at once; they are one file, so a reader sees all of them or none.
+
+        A load is its table, step, watermark, folder, rows and time, and its parts if it has any.
+        """
         seq = len(self.entries()) + 1
-        rows = [(*load, seq + i) for i, load in enumerate(loads)]
+        rows = [(*load[:6], seq + i, load[6] if len(load) > 6 else None) for i, load in enumerate(loads)]
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.log_path))

@@ -18,7 +18,7 @@ from tidewater import schemas
 from tidewater.plans.research import type_feed
 from tidewater.operators.dedup import work_tiebreak
 from tidewater.operators.merge import merge_newer_wins_in_order
-from tidewater.plans.works_loads import WORKS, land_feed
+from tidewater.plans.works_loads import WORKS, land_feed, write_changes
 from tidewater.sources.store import TableStore, now_stamp, stamp_literal
 
 LANDING_SCHEMA = schemas.struct(*schemas.LANDING_FIELDS, ("fetch_date", schemas.S))
@@ -34,7 +34,7 @@ def land_days_in_order(spark: SparkSession, api_records: DataFrame, landing_root
 def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch into works, its fetch dates applied in ascending order.
 
-    The batch is one plan and one write.  A batch id that is already logged
+    The batch is one plan and one write of the parts that it touches.  A batch id that is already logged
     was committed before a restart and is skipped, which makes the sink
     idempotent.
     """
@@ -42,9 +42,9 @@ def merge_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     if any(e.step == step for e in store.entries(WORKS)):
         return
     loaded_at = now_stamp()
-    state = merge_newer_wins_in_order(store.read(WORKS, schemas.WORKS), type_feed(batch),
-                                      "fetch_date", stamp_literal(loaded_at), work_tiebreak())
-    store.write(WORKS, state, step, None, loaded_at)
+    changes = type_feed(batch)
+    write_changes(store, changes, lambda stored: merge_newer_wins_in_order(
+        stored, changes, "fetch_date", stamp_literal(loaded_at), work_tiebreak()), step, None, loaded_at)
 
 
 def stream_feed(spark: SparkSession, store: TableStore, landing_root: str,
