@@ -187,6 +187,17 @@ def nested_institutions(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.nested_institutions(snapshot)
 
 
+def compare_work_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where snapshot and daily feed disagree about the same works, column by column."""
+    return research.compare_sources(flatten_snapshot(spark, data_dir), type_feed(spark, data_dir))
+
+
+def deletions_on_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deleted works that the second snapshot load brings back, and whether it removes them again."""
+    return wl.returned_deletions(_second_range(spark, data_dir), read_tombstones(spark, data_dir),
+                                 load_snapshot_incremental(spark, data_dir))
+
+
 def latest_change_per_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot change per work id (a NULL updated_date ranks lowest)."""
     return latest_per_key(flatten_snapshot(spark, data_dir), "id", "updated_date", work_tiebreak())
@@ -364,7 +375,8 @@ def models(spark: SparkSession, data_dir: str) -> Models:
     return Models(works=works(spark, data_dir), history=history,
                   landed_releases=rl.landed_releases(spark, releases),
                   country_codes=read_country_codes(spark, data_dir),
-                  reporting_exits=read_reporting_exits(spark, data_dir), as_of=AS_OF)
+                  reporting_exits=read_reporting_exits(spark, data_dir), as_of=AS_OF,
+                  accepted_releases=[v for v, _ in rl.landed_versions(releases)])
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ current.  Each release is complete: a key it does not carry is closed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FROM, TO, STAMP = "valid_from_version", "valid_to_version", "loaded_at"
@@ -91,3 +91,26 @@ def invariants(history: DataFrame, key: list[str]) -> DataFrame:
     bad_range = (history.where(F.col(TO).isNotNull() & (F.col(TO) <= F.col(FROM)))
                  .select(*key, F.lit("empty or reversed range").alias("problem")))
     return two_current.unionByName(bad_range)
+
+
+def overlaps(history: DataFrame, key: list[str]) -> DataFrame:
+    """Unbroken runs of versions in which several rows of a key are valid, with the most valid at once.
+
+    Each row opens at its start and closes at its end; running sums over these
+    events tell how many are open.  Ranges that only touch don't overlap, empty
+    and reversed ones are never valid, and rows equal in all but their stamp count
+    once.  ``overlap_to_version`` is null where a run has no end.
+    """
+    rows = history.drop(STAMP).distinct().where(F.col(TO).isNull() | (F.col(TO) > F.col(FROM)))
+    events = rows.select(*key, F.explode(F.array(
+        F.struct(F.col(FROM).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col(TO).alias("at"), F.lit(-1).alias("change")))).alias("e")).select(*key, "e.*")
+    by_version = Window.partitionBy(*key).orderBy("at")
+    upto = by_version.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = (events.where("at is not null").groupBy(*key, "at").agg(F.sum("change").alias("change"))
+             .withColumns({"open": F.sum("change").over(upto), "next": F.lead("at").over(by_version)}))
+    # Versions without an overlap number the runs between them.
+    runs = steps.withColumn("run", F.sum((F.col("open") < 2).cast("int")).over(upto)).where("open > 1")
+    return runs.groupBy(*key, "run").agg(
+        F.min("at").alias("overlap_from_version"), F.max_by("next", "at").alias("overlap_to_version"),
+        F.max("open").alias("most_rows")).drop("run")

@@ -75,7 +75,7 @@ def check_history_invariants(m: Models) -> DataFrame:
 
 
 def check_current_count(m: Models) -> DataFrame:
-    return current_counts(m.history, m.landed_releases)
+    return current_counts(m.history, m.landed_releases, m.accepted_releases)
 
 
 def warn_future_years(m: Models) -> DataFrame:

@@ -88,6 +88,7 @@ class Models:
     reporting_exits: DataFrame
     as_of: dt.date
     cache: dict = field(default_factory=dict)
+    accepted_releases: list[int] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.cache:

@@ -55,6 +55,8 @@ def write_landing(landed: DataFrame, landing_dir: str) -> dict[int, int]:
     (landed.select(VERSION, *schemas.RELEASE_COLUMNS).repartition(VERSION).write.mode("errorifexists")
      .option("header", True)
      .option("compression", "gzip").option("escape", '"')
+     # Cleaning has stripped white space; what else CSV writers take for it, such as control characters, stays.
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy(VERSION).csv(landing_dir))
     counts = landed.groupBy(VERSION).count().collect()
     return {int(r[VERSION]): int(r["count"]) for r in counts}
@@ -147,14 +149,20 @@ def load_history(spark: SparkSession, store: TableStore, raw: DataFrame, landing
     return store.read(HISTORY, schemas.HISTORY)
 
 
-def current_counts(history: DataFrame, landed: DataFrame) -> DataFrame:
+def current_counts(history: DataFrame, landed: DataFrame, accepted: list[int] | None = None) -> DataFrame:
     """Per accepted version: its release rows against the history rows current right after it.
 
+    ``accepted`` also names versions that landed without rows, which must leave no
+    row current.
+
     Rows current at v are those opened at or before v minus those closed at
     or before v: two small grouped counts and running sums over the
     versions, with no expansion of history rows.
     """
     release_rows = landed.groupBy(VERSION).agg(F.count(F.lit(1)).alias("release_rows"))
+    if accepted:
+        versions = history.sparkSession.createDataFrame([(v,) for v in accepted], f"{VERSION} int")
+        release_rows = versions.join(release_rows, VERSION, "left").fillna(0, ["release_rows"])
     opened = history.groupBy(F.col(FROM).alias(VERSION)).agg(F.count(F.lit(1)).alias("_opened"))
     ended = (history.where(F.col(TO).isNotNull()).groupBy(F.col(TO).alias(VERSION))
              .agg(F.count(F.lit(1)).alias("_ended")))

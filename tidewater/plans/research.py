@@ -141,6 +141,32 @@ def recent_window(works: DataFrame, as_of: dt.date, days: int = RECENT_DAYS) ->
             .select("id", "publication_date", "updated_date", "source"))
 
 
+def compare_sources(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """How often the newest rows of two change sets agree about the works that both have, column by column.
+
+    A work may have several newest rows on a side; its values agree if any two
+    do, with null equal to null.  One row per compared column, even without a
+    shared work.
+    """
+    columns = [c for c in snapshot.columns if c not in ("id", "updated_date", "source", "in_scope")]
+
+    def newest(rows: DataFrame, side: str) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("id").orderBy(F.col("updated_date").desc_nulls_last()))
+        return rows.withColumn("_rank", rank).where("_rank = 1").groupBy("id").agg(*[
+            F.struct(F.collect_set(c).alias("values"), F.bool_or(F.col(c).isNull()).alias("null")).alias(f"{side}_{c}")
+            for c in columns])
+
+    both = newest(snapshot, "s").join(newest(feed, "f"), "id")
+
+    def counts(c: str) -> Column:
+        s, f = F.col(f"s_{c}"), F.col(f"f_{c}")
+        same = (s["null"] & f["null"]) | F.arrays_overlap(s["values"], f["values"])
+        return F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("works"), F.count_if(same).alias("same_works"),
+                        F.count_if((F.size(f["values"]) == 0) & ~s["null"]).alias("missing_in_feed"),
+                        F.count_if((F.size(s["values"]) == 0) & ~f["null"]).alias("missing_in_snapshot"))
+    return both.agg(F.array(*[counts(c) for c in columns]).alias("rows")).select(F.inline("rows"))
+
+
 # ---------------------------------------------------------------- products
 
 

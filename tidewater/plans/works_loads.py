@@ -254,6 +254,14 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             .select("id", "change", "old_updated_date", "new_updated_date"))
 
 
+def returned_deletions(changes: DataFrame, tombstones: DataFrame, works: DataFrame) -> DataFrame:
+    """Deleted works that a later snapshot brings in again, and whether the works table after that load lacks them."""
+    back = changes.where("in_scope").select("id").distinct()
+    listed = tombstones.groupBy(F.col("work_id").alias("id")).agg(F.max("deleted_date").alias("last_deleted_date"))
+    return (back.join(listed, "id").join(works.select("id", F.lit(False).alias("removed")), "id", "left")
+            .select("id", "last_deleted_date", F.coalesce("removed", F.lit(True)).alias("removed")))
+
+
 CHANGES = "feed_changes"
 
 
