@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,9 @@ from tidewater.sources.tables import read_table
 VOCABULARY = "byte_bpe_50k.json"
 #: How vocabularies of this kind cut a text; merges stay within a part.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+BORDER = regex.compile(r"(?<=\S) (?=\S)")
+#: Characters of text that are cut into parts at once.
+BLOCK_CHARS = 1 << 14
 #: Characters of a part from which on it is streamed, and of one read.
 LONG_PART = 64
 READ_CHARS = 1024
@@ -135,25 +140,34 @@ class Codec:
         while at <= len(text):
             mark = self.marks.search(text, at)
             end = mark.start() if mark else len(text)
-            for part in PARTS.finditer(text, at, end):
-                if part.end() - part.start() < LONG_PART:
-                    yield self.short(part[0])
-                else:
-                    yield self.stream(text, *part.span())
+            while at < end:
+                # A space between two other characters always starts a part.
+                cut = BORDER.search(text, at + BLOCK_CHARS, end)
+                block = cut.start() if cut else end
+                if block - at <= 2 * BLOCK_CHARS:
+                    parts = PARTS.findall(text, at, block)
+                    if max(map(len, parts)) < LONG_PART:
+                        yield chain.from_iterable(map(self.short, parts))
+                        at = block
+                        continue
+                for part in PARTS.finditer(text, at, block):
+                    yield (self.short(part[0]) if part.end() - part.start() < LONG_PART
+                           else self.stream(text, *part.span()))
+                at = block
             if not mark:
                 return
             yield (self.added[mark[0]],)
             at = mark.end()
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+    def decode(self, ids: np.ndarray | list[int]) -> Iterator[str]:
         """Text of ids, in pieces; a character split between tokens waits for its last byte.
 
         Bytes that are no UTF-8 become U+FFFD, and ids that the vocabulary lacks are left out.
         """
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = ids if isinstance(ids, list) else list(ids)
         for at in range(0, len(ids), DECODE_IDS):
-            yield state.decode(b"".join([self.bytes.get(i, b"") for i in ids[at:at + DECODE_IDS]]))
+            some = np.asarray(ids[at:at + DECODE_IDS]).tolist()
+            yield state.decode(b"".join([self.bytes.get(i, b"") for i in some]))
         yield state.decode(b"", True)
 
 
@@ -180,12 +194,20 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
 def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "text") -> DataFrame:
     """All columns but ``ids``, and the ``text`` that the ids stand for; null ids are none."""
     rows.sparkSession.sparkContext.addFile(vocabulary)
-    name = os.path.basename(vocabulary)
+    name, keep = os.path.basename(vocabulary), [c for c in rows.columns if c != ids]
+    source = rows.select(F.coalesce(F.col(f"`{ids}`"), F.array().cast("array<int>")).alias("ids"),
+                         *[F.col(f"`{c}`").alias(f"k{i}") for i, c in enumerate(keep)])
+    schema = source.drop("ids").withColumn("text", F.lit("")).schema
 
-    def work(lists: list[list[int] | None]) -> dict[str, list]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(SparkFiles.get(name))
-        return {text: ["".join(codec.decode(x or [])) for x in lists]}
-    return map_texts(rows, work, f"`{text}` string", [c for c in rows.columns if c != ids], ids)
+        for batch in batches:
+            lists = batch.column(0)
+            values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+            texts = ["".join(codec.decode(values[a:b])) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=schema.names)
+    done = source.mapInArrow(run, schema)
+    return done.select(*[F.col(f"k{i}").alias(c) for i, c in enumerate(keep)], F.col("text").alias(text))
 
 
 def round_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
