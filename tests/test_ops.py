@@ -139,3 +139,27 @@ def test_run_health_with_a_hot_pipeline_matches_plain_newest(spark):
         health = ("failed" if newest[2] == "FAILED" else
                   "stale" if newest[2] != "RUNNING" and age > limit else "healthy")
         assert got[prefix] == (newest[1], health)
+
+
+def test_contraction_keeps_what_products_reach(spark):
+    """Random graphs with cycles and repeated links, and a long chain, walked with hardly any node left to close over."""
+    import random
+
+    from tidewater.operators.graph import contract, nearest_marked_ancestors
+    draw = random.Random(5)
+    names = [f"n{i}" for i in range(90)]
+    links = [(draw.choice(names), draw.choice([*names, "missing"])) for _ in range(130)]
+    chain = [f"c{i}" for i in range(60)]
+    links += [*zip(chain, chain[1:]), *links[:5]]
+    nodes = spark.createDataFrame([(n, n, draw.random() < 0.25) for n in names]
+                                  + [(n, n, n in ("c0", "c59")) for n in chain], "node_id string, name string, is_product boolean")
+    edges = spark.createDataFrame(links, "child_id string, parent_id string")
+    got = nearest_marked_ancestors(edges, nodes, nodes.where("is_product"), "is_product", closure_nodes=3).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r.start_id, []).append(r.name)
+    want = {k: v for k, v in _walk(nodes, edges).items() if v}
+    assert {k: sorted(v) for k, v in found.items()} == want and want["c0"] == ["c59"]
+    path = spark.createDataFrame([(c, c != "c0", p, p != "c59") for c, p in zip(chain, chain[1:])],
+                                 "child string, child_inner boolean, parent string, parent_inner boolean")
+    assert [(r.child, r.parent) for r in contract(path, 0).collect()] == [("c0", "c59")]

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import squeeze_ws
 from tidewater.operators.graph import nearest_marked_ancestors
+from tidewater.operators.running import placed, with_running_totals
 from tidewater.session import shared_root
 
 FAILED_STATUSES = ["FAILED", "TIMED_OUT", "ABORTED"]
@@ -103,7 +104,10 @@ def _order_of(col: str, values: list[str]):
 
 
 def product_catalog(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One catalogue row per product: owner, target, tests, parents, upstream products, columns."""
+    """One catalogue row per product: owner, target, tests, parents, upstream products, columns.
+
+    Ranks are counted over ranges of the catalogue's order, so no task holds all of it.
+    """
     products = products_of(nodes).where(F.col("kind").isin("model", "source"))
     links = edges.select("child_id", "parent_id").distinct()
     tests = (links.join(nodes.where(F.col("kind") == "test").select(F.col("node_id").alias("child_id")),
@@ -119,10 +123,10 @@ def product_catalog(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         squeeze_ws(c["description"]).alias("description")))
     rows = (products.join(tests, "node_id", "left").join(parents, "node_id", "left")
             .join(upstream, "node_id", "left"))
-    order = Window.orderBy(_order_of("domain", DOMAIN_ORDER), F.col("domain"),
-                           _order_of("kind", KIND_ORDER), F.col("name"))
-    return rows.select(
-        F.row_number().over(order).alias("rank"), "name", "kind", "domain", "owner", "sla_hours",
+    order = [_order_of("domain", DOMAIN_ORDER), F.col("domain"), _order_of("kind", KIND_ORDER), F.col("name")]
+    ranked = with_running_totals(placed(rows, order, rows.columns), [], {"rank": F.lit(1)})
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "name", "kind", "domain", "owner", "sla_hours",
         "contract", F.coalesce(squeeze_ws(F.col("description")), F.lit("")).alias("description"),
         F.coalesce(F.col("tests"), F.lit(0)).cast("long").alias("tests"),
         F.coalesce(F.col("built_from"), F.array().cast("array<string>")).alias("built_from"),
@@ -169,14 +173,16 @@ def run_incidents(runs: DataFrame) -> DataFrame:
     """Stretches of failed runs per pipeline, each with the successful run that ended it.
 
     A run belongs with the successes before it: the failures since the last
-    success and the success that follows them share that number.
+    success and the success that follows them share that number.  Successes are
+    counted range by range, so a pipeline with most of all runs is many tasks' work.
     """
     failed, done = F.col("status").isin(FAILED_STATUSES), F.col("status") == "SUCCEEDED"
-    before = (Window.partitionBy("pipeline").orderBy("started_at", "run_name")
-              .rowsBetween(Window.unboundedPreceding, -1))
     run = F.struct("started_at", "run_name")
-    return (runs.where(failed | done).withColumn("_stretch", F.count_if(done).over(before))
-            .groupBy("pipeline", "_stretch")
+    key = F.coalesce(F.concat(F.lit("="), "pipeline"), F.lit(""))  # a missing name is a name of its own
+    rows = placed(runs.where(failed | done).select(key.alias("_key"), "pipeline", "run_name", "started_at", "status"),
+                  ["_key", "started_at", "run_name"], ["_key", "pipeline", "run_name", "started_at", "status"])
+    return (with_running_totals(rows, ["_key"], {"_done": done.cast("long")})
+            .groupBy("pipeline", (F.col("_done") - done.cast("long")).alias("_stretch"))
             .agg(F.min(F.when(failed, run)).alias("_first"), F.count_if(failed).alias("failed_runs"),
                  F.max(F.when(done, run)).alias("_end"))
             .where("failed_runs > 0")
