@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
+from tidewater.operators import leaks
 from tidewater.operators.dedup import latest_per_key, work_tiebreak
 from tidewater.operators import merge as merge_ops
 from tidewater.operators.scd2 import as_of, current_rows
 from tidewater.plans import checks, ops
+from tidewater.plans import personal_data
 from tidewater.plans import refresh
 from tidewater.plans import release_loads as rl
 from tidewater.plans import report
@@ -429,6 +431,20 @@ def warn_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.warn_reporting_gaps(models(spark, data_dir))
 
 
+def check_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal values of the raw sources that are found in landing files or loaded tables; none if all is well."""
+    root = store_for(spark, data_dir, "personal-data-check").root
+    records, releases = read_table(spark, data_dir, "api_records"), _raw_releases(spark, data_dir)
+    feed, air = fresh_path(f"{root}/feed"), fresh_path(f"{root}/air")
+    wl.land_feed(spark, records, feed)
+    rl.land_releases(releases, air)
+    research_hits = leaks.find_values({"land_feed_records": personal_data.feed_files(spark, feed),
+                                       "works": works(spark, data_dir)}, personal_data.feed_values(records))
+    release_hits = leaks.find_values({"land_air_release": personal_data.release_files(spark, air),
+                                      "history": air_release_history(spark, data_dir)}, personal_data.release_values(releases))
+    return research_hits.union(release_hits).select("model", "column_name", "personal_field", "rows")
+
+
 def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check's violation count; models read by several checks are computed once."""
     m = models(spark, data_dir)
@@ -638,6 +654,20 @@ def build_data_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir, models(spark, data_dir), "products")
 
 
+def archive_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the two loaded tables and the six products to an archive, and list what it holds.
+
+    The setting ``spark.tidewater.archive`` names a folder outside the lake; a new
+    archive takes the place of the one before in that folder's log.
+    """
+    place = spark.conf.get("spark.tidewater.archive", "")
+    store = TableStore(spark, place) if place else store_for(spark, data_dir, "archive")
+    folder = fresh_path(f"{store.root}/archive")
+    contents = refresh.archive_products(spark, models(spark, data_dir), folder)
+    store.append_log("archive", "export", None, folder, -1, now_stamp())
+    return contents
+
+
 def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report figure in one run: one row per figure with its rows as JSON.
 

@@ -23,6 +23,12 @@ BUILD_SCHEMA = T.StructType([
     T.StructField("stopped_by", T.StringType()),
 ])
 
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField("product", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("column_names", T.ArrayType(T.StringType())),
+])
+
 RUN_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
     T.StructField("outcome", T.StringType()),
@@ -51,6 +57,26 @@ def build_products(spark: SparkSession, m: Models, store: TableStore) -> DataFra
     return spark.createDataFrame(rows, BUILD_SCHEMA)
 
 
+def archive_products(spark: SparkSession, m: Models, folder: str) -> DataFrame:
+    """Write the two loaded tables and the six products to a new folder, whatever the checks find.
+
+    Each is a folder of plain Parquet files that needs nothing else to be read.
+    The list of what the archive holds is counted from these files and written
+    last, so an archive without ``contents`` is one that was not finished.
+    """
+    loaded = {"works": m.works, "air_releases": m.history}
+    contents = []
+    for name in [*loaded, *PRODUCTS]:
+        path = f"{folder}/{name}"
+        (loaded[name] if name in loaded else m[name]).write.parquet(path)
+        held = spark.read.parquet(path)
+        contents.append((name, held.count(), held.columns))
+        if name not in loaded:
+            m.cache[name] = held  # products built from this one read its files
+    spark.createDataFrame(contents, ARCHIVE_SCHEMA).coalesce(1).write.parquet(f"{folder}/contents")
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{folder}/contents")
+
+
 def run_report(spark: SparkSession, steps: list[tuple[str, str, str]]) -> DataFrame:
     return spark.createDataFrame(steps, RUN_SCHEMA)
 
