@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
 from tidewater import jobs, schemas
 from tidewater.plans import works_loads as wl
+from tidewater.sources import export
 from tidewater.sources.tables import scan_snapshot_range
 
 SCOPE = "subfields/2507"
@@ -139,3 +141,15 @@ def test_load_changes_add_up(spark, tiny, works_rows):
         assert after.rows == before.rows + after.inserted - after.deleted
         assert after.deleted == 0 and after.step == "feed"
     assert rows[-1].rows == len(works_rows)
+
+
+def test_compaction_shuffles_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="tw-compact-")
+    spark.range(1000).repartition(8).write.parquet(f"{folder}/small")
+    spark.sparkContext.setJobGroup("compaction", "one stage reads and writes")
+    export.compact(spark, [f"{folder}/small"], f"{folder}/large", "id long")
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    assert sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("compaction")) == 1
+    large = spark.read.parquet(f"{folder}/large")
+    assert len(large.inputFiles()) == 1 and sorted(r.id for r in large.collect()) == list(range(1000))

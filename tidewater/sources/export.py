@@ -45,12 +45,12 @@ def compact(spark: SparkSession, source_paths: list[str], target_path: str, sche
     """Rewrite the Parquet files of a table's folders as few files of about ``target_bytes``, rows unchanged.
 
     The file count comes from the folders' size, so no data is read to plan
-    it; the rows are spread evenly by a round-robin repartition.  Writes to
-    a new folder, never over the input.
+    it.  Each task reads its share of the small files and writes one file, so no
+    row is shuffled.  Writes to a new folder, never over the input.
     """
     if target_path.rstrip("/") in [p.rstrip("/") for p in source_paths]:
         raise ValueError("compaction must write to a new location")
     files = max(1, math.ceil(sum(folder_bytes(spark, p) for p in source_paths) / target_bytes))
-    (spark.read.schema(schema).parquet(*source_paths).repartition(files)
+    (spark.read.schema(schema).parquet(*source_paths).coalesce(files)
      .write.mode("errorifexists").parquet(target_path))
     return target_path
