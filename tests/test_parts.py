@@ -51,3 +51,20 @@ def test_many_parts_give_the_same_table(spark, tiny, monkeypatch):
         table = wl.load_works_full(spark, tiny, store, "2026-09-23", f"{store.root}/landing", fetched_until="2026-09-26")
         tables.append(sorted(map(repr, table.drop("loaded_at").collect())))
     assert tables[0] == tables[1] and tables[0]
+
+
+def test_due_days_are_one_write(spark, tiny):
+    """Days merged together give the table, log and changes of days merged one by one."""
+    until = "2026-09-28"
+    together, single = (stores.TableStore(spark, tempfile.mkdtemp(prefix="tw-days-")) for _ in range(2))
+    wl.load_works_full(spark, tiny, together, "2026-09-23", f"{together.root}/landing", fetched_until=until)
+    for day in [d for d, _, _ in wl.landed_days(together)]:
+        wl.load_works_full(spark, tiny, single, "2026-09-23", f"{single.root}/landing", fetched_until=day)
+    feed = [e for e in together.entries(wl.WORKS) if e.step == "feed"]
+    assert len(feed) > 2 and len({e.path for e in feed}) == 1
+    assert len({e.path for e in single.entries(wl.WORKS) if e.step == "feed"}) == len(feed)
+    tables, changes = ([sorted(map(repr, read(s).drop("loaded_at", "load_seq").collect())) for s in (together, single)]
+                       for read in (lambda s: s.read(wl.WORKS, schemas.WORKS), wl.load_changes))
+    assert tables[0] == tables[1] and changes[0] == changes[1]
+    recorded = [sorted(map(repr, wl.record_feed_changes(s).drop("loaded_at").collect())) for s in (together, single)]
+    assert recorded[0] == recorded[1] and recorded[0]
