@@ -40,3 +40,12 @@ def test_weekly_release_run_rejects_a_broken_release(spark, tiny):
     steps = {r.step: (r.outcome, r.detail) for r in jobs.weekly_release_refresh(spark, tiny).collect()}
     assert steps["find release"][0] == "due"
     assert steps["validate release"][0] == "rejected" and "apply release" not in steps
+
+
+def test_weekly_snapshot_run_loads_its_own_works_only(spark, tiny):
+    kept = spark.conf.get("spark.tidewater.namespace")
+    spark.conf.set("spark.tidewater.namespace", f"{kept}-weekly")
+    steps = {r.step: r.outcome for r in jobs.weekly_snapshot_refresh(spark, tiny).collect()}
+    others = jobs.store_for(spark, tiny, "works").entries()
+    spark.conf.set("spark.tidewater.namespace", kept)
+    assert steps["load snapshot"] == "loaded" and "build products" in steps and not others
