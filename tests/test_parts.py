@@ -68,3 +68,18 @@ def test_due_days_are_one_write(spark, tiny):
     assert tables[0] == tables[1] and changes[0] == changes[1]
     recorded = [sorted(map(repr, wl.record_feed_changes(s).drop("loaded_at").collect())) for s in (together, single)]
     assert recorded[0] == recorded[1] and recorded[0]
+
+
+def test_merge_gets_only_works_that_may_change(spark):
+    store = stores.TableStore(spark, tempfile.mkdtemp(prefix="tw-parts-"))
+    store.write_parts(wl.WORKS, works(spark, range(1000), EARLY, EARLY), "id", 1, "snapshot", None, EARLY)
+    changes, merged = works(spark, [5, 2000], LATE, LATE), []
+
+    def merge(stored):
+        merged.extend(r.id for r in stored.collect())
+        return changes
+
+    wl.write_changes(store, changes, merge, "feed", "2026-01-02", LATE)
+    rows = {r.id: r.updated_date for r in store.read(wl.WORKS, schemas.WORKS).collect()}
+    assert merged == ["W5"] and len(rows) == store.latest(wl.WORKS).rows == 1001
+    assert rows["W5"] == rows["W2000"] == LATE and rows["W6"] == EARLY
