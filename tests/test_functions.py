@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from tidewater.functions.arrays import nested_distinct
@@ -15,6 +17,21 @@ def test_strip_removes_unicode_white_space(spark):
     assert [r[0] for r in df.select(clean_text("v")).collect()] == ["a b", "x", "﻿y", None, None]
 
 
+def test_strip_removes_every_white_space_character(spark):
+    white = [chr(c) for c in range(0x11000) if chr(c).isspace()]
+    rows = [(f"{w}a{w}b{w}{w}",) for w in white]
+    got = [r[0] for r in spark.createDataFrame(rows, "v string").select(strip_ws("v")).collect()]
+    assert got == [f"a{w}b" for w in white]
+
+
+def test_strip_takes_no_longer_for_white_space_within_a_text(spark):
+    text = "a" + " " * 400_000 + "b"
+    df = spark.createDataFrame([(f" {text} ",)], "v string")
+    began = time.monotonic()
+    assert df.select(strip_ws("v")).first()[0] == text
+    assert time.monotonic() - began < 10
+
+
 def test_squeeze_white_space(spark):
     df = spark.createDataFrame([("  two\n\n words  here ",)], "v string")
     assert df.select(squeeze_ws("v")).first()[0] == "two words here"

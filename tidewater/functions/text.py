@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 # 9-13 and 28-31, NEL (U+0085), and the Unicode separator categories
 # (Zs, Zl, Zp), which hold NBSP, the U+2000 spaces, U+3000 and friends.
 WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove Unicode white space at both ends (Spark's trim removes only spaces)."""
+    """Remove Unicode white space at both ends (Spark's trim removes only spaces unless told otherwise).
+
+    A pattern would be tried at every character of the text, and again within
+    each run of white space.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(col: Column | str) -> Column:
